@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deposit_analytics.operators import customers as customer_ops
 from deposit_analytics.operators import ledger as ledger_ops
 from deposit_analytics.operators import plans as plan_ops
+from deposit_analytics.operators import quality
 from deposit_analytics.plans import activity, cross_sell, dormancy, frequency, lifetime_value
 from deposit_analytics.plans import scorecard
 from deposit_analytics.sources.tables import read_tables
@@ -162,3 +163,36 @@ def plan_inactivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_ops.customer_tenure(read_tables(spark, tables_dir).customers)
+
+
+# Data-quality checks.
+
+def ledger_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return quality.ledger_rejects(t.plans, t.customers, t.ledger)
+
+
+def plan_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return quality.plan_rejects(t.plans, t.customers)
+
+
+def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_deliveries(read_tables(spark, tables_dir).ledger)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals(read_tables(spark, tables_dir).ledger)
+
+
+def ledger_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return quality.ledger_quality_summary(t.plans, t.ledger)
+
+
+def status_amount_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.status_amount_conflicts(read_tables(spark, tables_dir).ledger)
+
+
+def shared_email_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.shared_email_accounts(read_tables(spark, tables_dir).customers)

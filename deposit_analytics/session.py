@@ -36,7 +36,8 @@ def build_session(master: str | None = None, app_name: str = "deposit-analytics"
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)

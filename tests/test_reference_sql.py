@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from deposit_analytics import jobs
-from deposit_analytics.operators import customers, ledger, plans
+from deposit_analytics.operators import customers, ledger, plans, quality
 from deposit_analytics.plans import activity, cross_sell, dormancy, frequency, lifetime_value
 from deposit_analytics.plans import scorecard
 from tests.conftest import assert_same_rows, data_dir, run_sql
@@ -52,6 +52,16 @@ CASES = {
     "live_plans": (jobs.live_plans, plans.LIVE_PLANS_SQL, False),
     "plan_inactivity": (jobs.plan_inactivity, plans.PLAN_INACTIVITY_SQL, False),
     "frequency_tiers": (jobs.frequency_tiers, customers.FREQUENCY_TIERS_SQL, False),
+    "ledger_rejects": (jobs.ledger_rejects, quality.LEDGER_REJECTS_SQL, False),
+    "plan_rejects": (jobs.plan_rejects, quality.PLAN_REJECTS_SQL, False),
+    "repeated_deliveries": (jobs.repeated_deliveries, quality.REPEATED_DELIVERIES_SQL, False),
+    "late_arrivals": (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL, False),
+    "ledger_quality_summary": (jobs.ledger_quality_summary,
+                               quality.LEDGER_QUALITY_SUMMARY_SQL, False),
+    "status_amount_conflicts": (jobs.status_amount_conflicts,
+                                quality.STATUS_AMOUNT_CONFLICTS_SQL, False),
+    "shared_email_accounts": (jobs.shared_email_accounts,
+                              quality.SHARED_EMAIL_ACCOUNTS_SQL, False),
 }
 
 
