@@ -10,6 +10,8 @@ DataFrames and parameters for use in other pipelines.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deposit_analytics.operators import customers as customer_ops
@@ -18,7 +20,21 @@ from deposit_analytics.operators import plans as plan_ops
 from deposit_analytics.operators import quality
 from deposit_analytics.plans import activity, cross_sell, dormancy, frequency, lifetime_value
 from deposit_analytics.plans import scorecard
-from deposit_analytics.sources.tables import read_tables
+from deposit_analytics.session import checkpoint_root
+from deposit_analytics.sources import loads, upsert
+from deposit_analytics.sources.schemas import CUSTOMERS, LEDGER, PLANS
+from deposit_analytics.sources.tables import read_table, read_tables, table_path
+from deposit_analytics.streaming import ledger_streams
+
+
+def output_root(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Stable folder for a job's published output, under the shared checkpoint root.
+
+    Keyed by the input folder so outputs of different inputs never mix, and
+    stable across reruns so a rerun replaces (or resumes) the same dataset.
+    """
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/deposit-analytics/{name}-{digest}"
 
 
 # Reports.
@@ -196,3 +212,56 @@ def status_amount_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_email_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.shared_email_accounts(read_tables(spark, tables_dir).customers)
+
+
+# Loads and merges.
+
+def load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.load_customers(spark, table_path(tables_dir, CUSTOMERS),
+                                output_root(spark, "customers", tables_dir))
+
+
+def load_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.load_plans(spark, table_path(tables_dir, PLANS),
+                            output_root(spark, "plans", tables_dir))
+
+
+def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.load_ledger(spark, table_path(tables_dir, LEDGER),
+                             output_root(spark, "ledger", tables_dir))
+
+
+def upsert_ledger_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upsert.upsert_ledger_batches(read_table(spark, tables_dir, LEDGER),
+                                        output_root(spark, "ledger-upserts", tables_dir))
+
+
+# Streaming jobs: the ledger export is read as a file stream from its folder.
+
+def _ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_streams.ledger_stream(spark, tables_dir, file_glob=f"{LEDGER}.parquet")
+
+
+def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = output_root(spark, "ledger-stream", tables_dir)
+    return ledger_streams.stream_ledger_ingest(_ledger_stream(spark, tables_dir),
+                                               f"{root}/data", f"{root}/checkpoint")
+
+
+def streaming_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = output_root(spark, "deposit-totals-stream", tables_dir)
+    return ledger_streams.streaming_deposit_totals(_ledger_stream(spark, tables_dir),
+                                                   f"{root}/table", f"{root}/checkpoint")
+
+
+def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = output_root(spark, "monthly-activity-stream", tables_dir)
+    return ledger_streams.streaming_monthly_activity(_ledger_stream(spark, tables_dir),
+                                                     f"{root}/table", f"{root}/checkpoint")
+
+
+def streaming_dormancy_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = output_root(spark, "dormancy-alerts-stream", tables_dir)
+    return ledger_streams.streaming_dormancy_alerts(_ledger_stream(spark, tables_dir),
+                                                    read_table(spark, tables_dir, PLANS),
+                                                    f"{root}/table", f"{root}/checkpoint")

@@ -1,0 +1,106 @@
+"""A keyed table that streaming jobs update in place, one micro-batch at a time.
+
+Plain Parquet has no MERGE, so the table is split into hash buckets of its
+key and stored as versions: micro-batch ``n`` rewrites only the buckets its
+changes touch, into ``<root>/v=<n>/bucket=<b>``, and then records a commit
+marker ``<root>/_commits/<n>``. The current table is, per bucket, the newest
+committed version. A micro-batch that is replayed after a failure rebuilds
+its version from the versions before it, so replays give the same table, and
+readers never see a half-written batch.
+
+Rows carry their new state (an aggregate maintained by Spark's state store,
+or a recomputed status), so applying a change twice is harmless: it sets,
+never adds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+KEEP = "_keep"
+
+
+class KeyedTable:
+    """Versioned, bucketed table keyed by ``keys`` under ``root``."""
+
+    def __init__(self, root: str, keys: Sequence[str], columns: Sequence[str],
+                 buckets: int = 16):
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.columns = list(columns)
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    def _commits(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """(version, bucket) pairs of committed versions."""
+        try:
+            log = (spark.read.schema("version long, bucket int")
+                   .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
+            return [(row[0], row[1]) for row in log.collect()]
+        except AnalysisException:
+            return []
+
+    def _current_paths(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        latest: dict[int, int] = {}
+        for version, bucket in self._commits(spark):
+            if before is not None and version >= before:
+                continue
+            latest[bucket] = max(version, latest.get(bucket, -1))
+        return [f"{self.root}/v={v}/bucket={b}" for b, v in sorted(latest.items())]
+
+    def _read(self, spark: SparkSession, paths: list[str], schema) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+    def has_versions(self, spark: SparkSession, before: int | None = None) -> bool:
+        return bool(self._current_paths(spark, before))
+
+    def read(self, spark: SparkSession, schema) -> DataFrame:
+        """The current table (newest committed version of every bucket)."""
+        return self._read(spark, self._current_paths(spark), schema).select(*self.columns)
+
+    def apply(self, changes: DataFrame, version: int, seed: DataFrame | None = None) -> None:
+        """Replace the rows of the keys in ``changes`` and commit as ``version``.
+
+        ``changes`` has the table's columns plus an optional boolean ``_keep``
+        column; rows with ``_keep`` false delete their key. ``seed`` gives the
+        table's initial content when no earlier version exists.
+        """
+        spark = changes.sparkSession
+        if KEEP not in changes.columns:
+            changes = changes.withColumn(KEEP, F.lit(True))
+        # The micro-batch is read several times below; keep it rather than recompute.
+        changes = changes.withColumn("bucket", self._bucket()).persist()
+        schema = changes.select(*self.columns).schema
+        if self.has_versions(spark, before=version):
+            base = self._read(spark, self._current_paths(spark, before=version), schema)
+        else:
+            base = seed.select(*self.columns) if seed is not None else \
+                spark.createDataFrame([], schema)
+        base = base.withColumn("bucket", self._bucket())
+        touched = {row[0] for row in changes.select("bucket").distinct().collect()}
+        if seed is not None and not self.has_versions(spark, before=version):
+            touched |= {row[0] for row in base.select("bucket").distinct().collect()}
+        if not touched:
+            changes.unpersist()
+            return
+        same_key = reduce(lambda a, b: a & b,
+                          [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys])
+        kept = (base.where(F.col("bucket").isin(sorted(touched))).alias("old")
+                .join(changes.alias("new"), same_key, "left_anti"))
+        fresh = changes.where(F.col(KEEP)).select(*self.columns, "bucket")
+        out = kept.select(*self.columns, "bucket").unionByName(fresh)
+        (out.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.root}/v={version}"))
+        marker = spark.createDataFrame([(version, b) for b in sorted(touched)],
+                                       "version long, bucket int")
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version:020d}")
+        changes.unpersist()
