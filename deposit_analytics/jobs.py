@@ -19,7 +19,8 @@ from deposit_analytics.operators import ledger as ledger_ops
 from deposit_analytics.operators import plans as plan_ops
 from deposit_analytics.operators import quality
 from deposit_analytics.plans import activity, cross_sell, dormancy, frequency, lifetime_value
-from deposit_analytics.plans import scorecard
+from deposit_analytics.plans import approximate, funding, risk, scorecard
+from deposit_analytics.plans import report_run as run
 from deposit_analytics.session import checkpoint_root
 from deposit_analytics.sources import loads, upsert
 from deposit_analytics.sources.schemas import CUSTOMERS, LEDGER, PLANS
@@ -265,3 +266,41 @@ def streaming_dormancy_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
     return ledger_streams.streaming_dormancy_alerts(_ledger_stream(spark, tables_dir),
                                                     read_table(spark, tables_dir, PLANS),
                                                     f"{root}/table", f"{root}/checkpoint")
+
+
+# Graph.
+
+def funding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    t = read_tables(spark, tables_dir)
+    return funding.funding_groups(t.plans, t.ledger)
+
+
+# Approximate summaries.
+
+def approx_monthly_active_savers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_monthly_active_savers(read_tables(spark, tables_dir).ledger)
+
+
+def approx_deposit_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return approximate.approx_deposit_quantiles(t.plans, t.ledger)
+
+
+def approx_clv_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return approximate.approx_clv_percentiles(t.customers, t.ledger)
+
+
+# Model.
+
+def dormancy_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return risk.dormancy_risk_scores(t.plans, t.ledger)
+
+
+# Publishing run of the four headline reports.
+
+def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run.report_run(spark, read_tables(spark, tables_dir),
+                          output_root(spark, "reports", tables_dir))

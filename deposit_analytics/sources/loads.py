@@ -129,3 +129,22 @@ def load_ledger(spark: SparkSession, source: str, target_root: str) -> DataFrame
                .repartitionByRange("txn_year", "txn_month", "id"))
     publish(deduped, target_root, partition_by=["txn_year", "txn_month"])
     return read_published(spark, target_root).select(*LEDGER_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the published datasets, over the raw export views.
+
+LOAD_CUSTOMERS_SQL = """
+SELECT id AS customer_id, first_name, last_name, email,
+       first_name || ' ' || last_name AS name, date_joined AS joined_at
+FROM users_customuser
+"""
+
+LOAD_PLANS_SQL = """
+SELECT id AS plan_id, owner_id, is_regular_savings AS is_savings, is_a_fund AS is_investment,
+       is_archived, is_deleted, created_on AS created_at
+FROM plans_plan
+"""
+
+LOAD_LEDGER_SQL = """
+SELECT DISTINCT ON (id) * FROM savings_savingsaccount
+"""
