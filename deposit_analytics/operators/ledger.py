@@ -28,11 +28,18 @@ def is_inflow() -> Column:
 
 
 def transactions(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per distinct transaction id, keeping ``columns`` (default all)."""
+    """One row per distinct transaction id, keeping ``columns`` (default all).
+
+    Copies of an id are identical in every column (the export guarantees it
+    and :func:`deposit_analytics.sources.loads.load_ledger` enforces it), so
+    distinct projected rows are distinct transactions. ``distinct`` keeps a
+    hash aggregate even with text columns, where keeping the first value per
+    id would fall back to a sort-based aggregate.
+    """
     cols = list(columns) if columns else LEDGER_COLUMNS
     if "id" not in cols:
         cols = ["id", *cols]
-    return ledger.select(*cols).dropDuplicates(["id"])
+    return ledger.select(*cols).distinct()
 
 
 def inflows(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
