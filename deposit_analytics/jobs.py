@@ -35,7 +35,7 @@ def output_root(spark: SparkSession, name: str, tables_dir: str) -> str:
     stable across reruns so a rerun replaces (or resumes) the same dataset.
     """
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/deposit-analytics/{name}-{digest}"
+    return f"{checkpoint_root(spark)}/deposit-analytics-datasets/{name}-{digest}"
 
 
 # Reports.
@@ -243,29 +243,38 @@ def _ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_streams.ledger_stream(spark, tables_dir, file_glob=f"{LEDGER}.parquet")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state-store partition per core of the cluster, for new checkpoints."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, "ledger-stream", tables_dir)
     return ledger_streams.stream_ledger_ingest(_ledger_stream(spark, tables_dir),
-                                               f"{root}/data", f"{root}/checkpoint")
+                                               f"{root}/data", f"{root}/checkpoint",
+                                               state_partitions=_state_partitions(spark))
 
 
 def streaming_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, "deposit-totals-stream", tables_dir)
     return ledger_streams.streaming_deposit_totals(_ledger_stream(spark, tables_dir),
-                                                   f"{root}/table", f"{root}/checkpoint")
+                                                   f"{root}/table", f"{root}/checkpoint",
+                                                   state_partitions=_state_partitions(spark))
 
 
 def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, "monthly-activity-stream", tables_dir)
     return ledger_streams.streaming_monthly_activity(_ledger_stream(spark, tables_dir),
-                                                     f"{root}/table", f"{root}/checkpoint")
+                                                     f"{root}/table", f"{root}/checkpoint",
+                                                     state_partitions=_state_partitions(spark))
 
 
 def streaming_dormancy_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, "dormancy-alerts-stream", tables_dir)
     return ledger_streams.streaming_dormancy_alerts(_ledger_stream(spark, tables_dir),
                                                     read_table(spark, tables_dir, PLANS),
-                                                    f"{root}/table", f"{root}/checkpoint")
+                                                    f"{root}/table", f"{root}/checkpoint",
+                                                    state_partitions=_state_partitions(spark))
 
 
 # Graph.

@@ -2,11 +2,11 @@
 
 Checks flag rows; they never remove them from any dataset. Ledger checks run
 over distinct transaction ids. Lookups against the plan and customer tables
-are equi-joins on a unique dimension key: the ledger side may carry very hot
-keys (the house account), which adaptive execution splits across tasks,
-while the dimension side holds one row per key. The summary profile avoids
-row-level joins altogether by first reducing the ledger to one row per
-(plan, payer) pair with counts.
+are equi-joins on a unique dimension key where the ledger side may carry
+very hot keys (the house account); they go through
+:func:`~deposit_analytics.operators.joins.lookup_join`, which joins hot keys
+by a bounded broadcast. The summary profile avoids row-level joins
+altogether by first reducing the ledger to one row per (plan, payer) pair.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from deposit_analytics.functions.dates import as_of_literal
 from deposit_analytics.functions.text import normalised_key
+from deposit_analytics.operators.joins import lookup_join
 from deposit_analytics.operators.ledger import transactions
 
 _DAY_MICROS = 86_400_000_000
@@ -45,8 +46,11 @@ def ledger_rejects(plans: DataFrame, customers: DataFrame, ledger: DataFrame,
     txns = transactions(ledger, ["id", "plan_id", "owner_id", "confirmed_amount",
                                  "transaction_date"])
     owners = customers.select(F.col("id").alias("owner_id"), F.lit(True).alias("owner_known"))
-    joined = (txns.join(_known_plans(plans), "plan_id", "left")
-              .join(owners, "owner_id", "left"))
+    # Row-level lookups: hot plans and payers (the house account) are joined
+    # by a bounded broadcast, the rest by a shuffle join.
+    with_plan = lookup_join(txns, _known_plans(plans), "plan_id",
+                            counts_from=ledger.select("plan_id"))
+    joined = lookup_join(with_plan, owners, "owner_id", counts_from=ledger.select("owner_id"))
     plan, owner = F.col("plan_id"), F.col("owner_id")
     reasons = _reasons(
         ("null_plan", plan.isNull()),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deposit_analytics.functions.dates import month_start
 from deposit_analytics.operators.customers import customer_value
+from deposit_analytics.operators.joins import lookup_join
 from deposit_analytics.operators.ledger import inflows
 from deposit_analytics.operators.plans import plan_kind
 
@@ -43,8 +44,8 @@ def approx_deposit_quantiles(plans: DataFrame, ledger: DataFrame,
     the exact quantile's rank.
     """
     kinds = plans.select(F.col("id").alias("plan_id"), plan_kind().alias("kind"))
-    amounts = (inflows(ledger, ["id", "plan_id", "confirmed_amount"])
-               .join(kinds, "plan_id", "left")
+    amounts = (lookup_join(inflows(ledger, ["id", "plan_id", "confirmed_amount"]), kinds,
+                           "plan_id", counts_from=ledger.select("plan_id"))
                .withColumn("plan_kind", F.coalesce("kind", F.lit("Unknown"))))
     summary = amounts.groupBy("plan_kind").agg(
         F.count(F.lit(1)).alias("inflow_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deposit_analytics.operators.graph import connected_components
+from deposit_analytics.operators.joins import lookup_join
 
 
 def funding_links(plans: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def funding_links(plans: DataFrame, ledger: DataFrame) -> DataFrame:
             .distinct())
     owners = (plans.where(F.col("owner_id").isNotNull())
               .select(F.col("id").alias("plan_id"), F.col("owner_id").alias("owner")))
-    return (paid.join(owners, "plan_id", "inner")
+    return (lookup_join(paid, owners, "plan_id", how="inner")
             .where(F.col("payer") != F.col("owner"))
             .select("payer", "owner"))
 

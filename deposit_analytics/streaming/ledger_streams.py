@@ -41,34 +41,60 @@ def ledger_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
     return reader.parquet(source_dir)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
+def _run(spark: SparkSession, query_builder, checkpoint: str, available_now: bool = True,
+         state_partitions: int | None = None):
+    """Start a query; with ``available_now`` process what is there and stop.
+
+    ``state_partitions`` fixes the number of state-store partitions when the
+    checkpoint is created (later runs keep the number recorded in the
+    checkpoint). It applies to ``available_now`` runs, which finish before
+    the session setting is restored; long-running callers set
+    ``spark.sql.shuffle.partitions`` themselves.
+    """
     writer = query_builder.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    previous = None
+    if available_now and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     return query
 
 
 def stream_ledger_ingest(stream: DataFrame, target: str, checkpoint: str,
-                         available_now: bool = True) -> DataFrame:
+                         available_now: bool = True, state_partitions: int | None = None,
+                         files_per_month: int = 1) -> DataFrame:
     """Append each transaction id once to the ledger dataset at ``target``.
 
     The dataset is partitioned by transaction year and month like the batch
-    load. Returns the dataset as committed so far.
+    load. Rows are grouped by month (and ``files_per_month`` hash slices)
+    before the sink, so a micro-batch writes a few files per month instead
+    of one per task and month; bound micro-batch size with
+    ``max_files_per_trigger`` on the stream. Returns the dataset as committed
+    so far.
     """
     deduped = (stream.dropDuplicates(["id"])
                .withColumn("txn_year", F.year("transaction_date"))
-               .withColumn("txn_month", F.month("transaction_date")))
-    _run(deduped.writeStream.format("parquet").outputMode("append")
+               .withColumn("txn_month", F.month("transaction_date"))
+               .repartition("txn_year", "txn_month",
+                            F.pmod(F.xxhash64("id"), F.lit(files_per_month))))
+    _run(stream.sparkSession,
+         deduped.writeStream.format("parquet").outputMode("append")
          .partitionBy("txn_year", "txn_month").option("path", target),
-         checkpoint, available_now)
+         checkpoint, available_now, state_partitions)
     return stream.sparkSession.read.parquet(target).select(*LEDGER_COLUMNS)
 
 
 def streaming_deposit_totals(stream: DataFrame, table_root: str, checkpoint: str,
-                             available_now: bool = True, buckets: int = 16) -> DataFrame:
+                             available_now: bool = True, buckets: int = 16,
+                             state_partitions: int | None = None) -> DataFrame:
     """Maintain each payer's inflow total (naira) as ledger records stream in."""
     table = KeyedTable(table_root, ["owner_id"], ["owner_id", "total_deposits"], buckets)
     totals = (stream.where(F.col("confirmed_amount") > 0)
@@ -80,14 +106,16 @@ def streaming_deposit_totals(stream: DataFrame, table_root: str, checkpoint: str
         table.apply(batch.select("owner_id", kobo_to_naira("kobo").alias("total_deposits")),
                     batch_id)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+    _run(stream.sparkSession, totals.writeStream.outputMode("update").foreachBatch(merge),
+         checkpoint, available_now, state_partitions)
     spark = stream.sparkSession
     schema = "owner_id bigint, total_deposits decimal(20,2)"
     return table.read(spark, spark.createDataFrame([], schema).schema)
 
 
 def streaming_monthly_activity(stream: DataFrame, table_root: str, checkpoint: str,
-                               available_now: bool = True, buckets: int = 16) -> DataFrame:
+                               available_now: bool = True, buckets: int = 16,
+                               state_partitions: int | None = None) -> DataFrame:
     """Maintain transaction counts per payer and calendar month as records stream in.
 
     No month is ever closed: a late record updates its month however late
@@ -104,7 +132,8 @@ def streaming_monthly_activity(stream: DataFrame, table_root: str, checkpoint: s
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch, batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+    _run(stream.sparkSession, counts.writeStream.outputMode("update").foreachBatch(merge),
+         checkpoint, available_now, state_partitions)
     spark = stream.sparkSession
     schema = "owner_id bigint, txn_year int, txn_month int, txn_count bigint"
     return table.read(spark, spark.createDataFrame([], schema).schema)
@@ -113,7 +142,8 @@ def streaming_monthly_activity(stream: DataFrame, table_root: str, checkpoint: s
 def streaming_dormancy_alerts(stream: DataFrame, plans: DataFrame, table_root: str,
                               checkpoint: str, as_of: dt.date | str | None = None,
                               idle_days: int = 365, available_now: bool = True,
-                              buckets: int = 16) -> DataFrame:
+                              buckets: int = 16,
+                              state_partitions: int | None = None) -> DataFrame:
     """Maintain the dormant live plans as inflows stream in.
 
     The stream keeps each plan's latest inflow date (``max``, so an older
@@ -142,7 +172,8 @@ def streaming_dormancy_alerts(stream: DataFrame, plans: DataFrame, table_root: s
         changed = evaluate(live.join(batch, "plan_id", "inner"))
         table.apply(changed, batch_id, seed=seed)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+    _run(stream.sparkSession, latest.writeStream.outputMode("update").foreachBatch(merge),
+         checkpoint, available_now, state_partitions)
     spark = stream.sparkSession
     if available_now and not table.has_versions(spark):
         # No inflow has arrived yet: the alerts are the never-funded live plans.

@@ -12,6 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from deposit_analytics.operators.graph import connected_components
+from deposit_analytics.operators.joins import hot_keys, lookup_join
 from deposit_analytics.plans import approximate, funding, report_run, risk
 from deposit_analytics.plans.lifetime_value import CUSTOMER_LIFETIME_VALUE_SQL
 from deposit_analytics.sources.tables import read_tables
@@ -163,3 +164,16 @@ def test_report_run_replaces_only_its_date(spark):
         dates = {r.as_of for r in stored.select("as_of").distinct().collect()}
         assert dates == {dt.date(2025, 7, 1), dt.date(2024, 7, 1)}
         assert stored.where(F.col("as_of") == dt.date(2025, 7, 1)).count() == first[name]
+
+
+def test_lookup_join_equals_plain_join(spark):
+    # Key 1 holds most rows (a hot key), key 9 has no dimension row, key NULL matches nothing.
+    facts = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 100), (3, 101), (9, 102),
+                                                                 (None, 103)],
+                                  "k long, v long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, d string")
+    assert hot_keys(facts, "k", max_hot_keys=10) == [1]
+    for how in ("left", "inner"):
+        got = sorted(lookup_join(facts, dim, "k", how, max_hot_keys=10).collect(), key=str)
+        want = sorted(facts.join(dim, "k", how).collect(), key=str)
+        assert got == want
