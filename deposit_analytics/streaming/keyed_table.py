@@ -38,22 +38,22 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
-    def _commits(self, spark: SparkSession) -> list[tuple[int, int]]:
-        """(version, bucket) pairs of committed versions."""
+    def _current_paths(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        """Folder of the newest committed version of each bucket (older than ``before``).
+
+        The commit log is reduced per bucket by Spark, so at most one row per
+        bucket reaches the driver however many micro-batches have run.
+        """
         try:
             log = (spark.read.schema("version long, bucket int")
                    .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
-            return [(row[0], row[1]) for row in log.collect()]
+            if before is not None:
+                log = log.where(F.col("version") < before)
+            latest = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
         except AnalysisException:
             return []
-
-    def _current_paths(self, spark: SparkSession, before: int | None = None) -> list[str]:
-        latest: dict[int, int] = {}
-        for version, bucket in self._commits(spark):
-            if before is not None and version >= before:
-                continue
-            latest[bucket] = max(version, latest.get(bucket, -1))
-        return [f"{self.root}/v={v}/bucket={b}" for b, v in sorted(latest.items())]
+        return [f"{self.root}/v={row['version']}/bucket={row['bucket']}"
+                for row in sorted(latest, key=lambda r: r["bucket"])]
 
     def _read(self, spark: SparkSession, paths: list[str], schema) -> DataFrame:
         if not paths:
