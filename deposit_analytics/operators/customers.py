@@ -58,19 +58,21 @@ def frequency_tiers(customers: DataFrame, ledger: DataFrame,
 
 
 def customer_value(customers: DataFrame, ledger: DataFrame,
-                   as_of: dt.date | str | None = None) -> DataFrame:
+                   as_of: dt.date | str | None = None, margin_bp: int = 10) -> DataFrame:
     """Every customer with tenure, inflow count and estimated lifetime value.
 
-    ``estimated_clv = 0.012 * S / tenure_months`` with ``S`` the customer's
-    inflow total in naira: inflows per month of tenure, annualised, times a
-    0.1% margin on the mean inflow (the count cancels). It is 0.00 when the
-    tenure is NULL or not positive, or there is no inflow. Also returns the
-    raw ``inflow_kobo`` so callers can reuse the aggregate.
+    ``estimated_clv = 12 * margin * S / tenure_months`` with ``S`` the
+    customer's inflow total in naira and ``margin`` = ``margin_bp`` basis
+    points (10 bp = 0.1%, giving ``0.012 * S / tenure_months``): inflows per
+    month of tenure, annualised, times the margin on the mean inflow (the
+    count cancels). It is 0.00 when the tenure is NULL or not positive, or
+    there is no inflow. Also returns the raw ``inflow_kobo`` so callers can
+    reuse the aggregate.
     """
     sums = owner_inflow_sums(ledger).withColumnRenamed("owner_id", "customer_id")
     base = customer_tenure(customers, as_of).join(sums, "customer_id", "left")
     total = kobo_to_naira("inflow_kobo")
-    margin = F.lit(Decimal("0.012"))
+    margin = F.lit(Decimal(12 * margin_bp) / Decimal(10_000))
     valued = (F.col("tenure_months") > 0) & (F.col("inflow_count") > 0)
     clv = F.when(valued, divide_half_up(total * margin, F.col("tenure_months"), 2)) \
         .otherwise(F.lit(0)).cast("decimal(20,2)")

@@ -25,12 +25,14 @@ from deposit_analytics.plans.sql_common import (
 
 
 def customer_lifetime_value(customers: DataFrame, ledger: DataFrame,
-                            as_of: dt.date | str | None = None) -> DataFrame:
+                            as_of: dt.date | str | None = None,
+                            margin_bp: int = 10) -> DataFrame:
     """Every customer's tenure, inflow count and estimated lifetime value.
 
+    ``margin_bp`` is the profit per transaction in basis points of its value.
     Sorted by ``estimated_clv`` descending, then ``customer_id``.
     """
-    return (customer_value(customers, ledger, as_of).drop("inflow_kobo")
+    return (customer_value(customers, ledger, as_of, margin_bp).drop("inflow_kobo")
             .orderBy(F.desc("estimated_clv"), F.asc("customer_id")))
 
 

@@ -44,3 +44,23 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
         plans=read_table(spark, root, PLANS),
         ledger=read_table(spark, root, LEDGER),
     )
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast a DataFrame from any Spark reader (catalog table, JDBC, CSV ...)
+    to the declared schema of export ``name``, in declared column order.
+
+    Raises ``ValueError`` naming any declared column that is missing, so a
+    renamed source fails before a report runs on it.
+    """
+    schema = SCHEMAS[name]
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{name}: missing columns {missing}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def tables_from(customers: DataFrame, plans: DataFrame, ledger: DataFrame) -> Tables:
+    """:class:`Tables` from DataFrames read by any Spark source, conformed."""
+    return Tables(customers=conform(customers, CUSTOMERS), plans=conform(plans, PLANS),
+                  ledger=conform(ledger, LEDGER))

@@ -155,3 +155,13 @@ def test_tenure_boundaries(spark, joined, as_of, expected):
     df = spark.createDataFrame([(ts(joined),)], "j timestamp_ntz")
     got = df.select(completed_months(F.col("j"), as_of).alias("m")).first()["m"]
     assert got == expected
+
+
+def test_lifetime_value_margin_scales(tables):
+    customers, _, ledger = tables
+    base = {r.customer_id: r.estimated_clv
+            for r in customer_lifetime_value(customers, ledger, AS_OF).collect()}
+    doubled = {r.customer_id: r.estimated_clv
+               for r in customer_lifetime_value(customers, ledger, AS_OF, margin_bp=20).collect()}
+    assert doubled[2] == Decimal("24.00") and base[2] == Decimal("12.00")
+    assert doubled[1] == Decimal("8.25")  # 0.024 * 4123.45 / 12 = 8.2469

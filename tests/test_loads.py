@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from deposit_analytics.sources import loads, upsert
+from deposit_analytics.sources import conform, loads, tables_from, upsert
 from deposit_analytics.sources.publish import current_version, publish, read_published
 from deposit_analytics.sources.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from deposit_analytics.sources.tables import read_table, table_path
@@ -76,6 +76,7 @@ def test_load_rejects_flag_out_of_range(spark):
 def test_ledger_load_rejects_copies_that_differ(spark):
     folder = scratch()
     raw = read_table(spark, data_dir("sf0.001"), "savings_savingsaccount")
+    # A made-up second copy of one id that differs in one column.
     one = raw.limit(1).withColumn("gateway", F.lit("changed-for-test"))
     raw.unionByName(one).write.parquet(f"{folder}/ledger.parquet")
     with pytest.raises(loads.LoadError, match="differ"):
@@ -120,3 +121,18 @@ def test_applied_batches_are_days(spark):
     days = upsert.applied_batches(spark, root)
     expected = {r[0] for r in ledger.select(F.col("created_on").cast("date")).distinct().collect()}
     assert days == expected and all(isinstance(d, dt.date) for d in days)
+
+
+def test_conform_casts_and_orders_other_sources(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "plans_plan")
+    # Flags arriving as booleans and columns in another order, as from a JDBC source.
+    shuffled = raw.select(*reversed(raw.columns)).withColumn(
+        "is_a_fund", F.col("is_a_fund") == 1)
+    conformed = conform(shuffled, "plans_plan")
+    assert conformed.columns == raw.columns
+    assert dict(conformed.dtypes)["is_a_fund"] == "int"
+    with pytest.raises(ValueError, match="owner_id"):
+        conform(raw.drop("owner_id"), "plans_plan")
+    t = tables_from(read_table(spark, data_dir("sf0.001"), "users_customuser"), raw,
+                    read_table(spark, data_dir("sf0.001"), "savings_savingsaccount"))
+    assert t.plans.count() == raw.count()
