@@ -22,6 +22,25 @@ LOW = "Low Frequency"
 TIER_ORDER = [HIGH, MEDIUM, LOW]
 
 
+def tier_of(rate: Column, high: int = 10, medium: int = 3) -> Column:
+    """Frequency tier label of a monthly rate."""
+    return (F.when(rate >= high, HIGH).when(rate >= medium, MEDIUM).otherwise(LOW))
+
+
+def clv_from(inflow_kobo: Column, inflow_count: Column, tenure_months: Column,
+             margin_bp: int = 10) -> Column:
+    """Estimated lifetime value in naira, ``decimal(20,2)``.
+
+    ``12 * margin * S / tenure_months`` with ``S`` the inflow total in naira
+    and ``margin`` = ``margin_bp`` basis points; 0.00 when the tenure is NULL
+    or not positive, or there is no inflow.
+    """
+    margin = F.lit(Decimal(12 * margin_bp) / Decimal(10_000))
+    valued = (tenure_months > 0) & (inflow_count > 0)
+    value = divide_half_up(kobo_to_naira(inflow_kobo) * margin, tenure_months, 2)
+    return F.coalesce(F.when(valued, value), F.lit(0)).cast("decimal(20,2)")
+
+
 def tier_rank(category: Column) -> Column:
     """Sort key putting High before Medium before Low."""
     return (F.when(category == HIGH, 1).when(category == MEDIUM, 2)
@@ -51,10 +70,7 @@ def frequency_tiers(customers: DataFrame, ledger: DataFrame,
     rate = F.coalesce(F.col("monthly_rate"), F.lit(0).cast("decimal(14,6)")).cast("decimal(14,6)")
     tiered = customers.select("id", *keep).join(rates, "id", "left").select(
         F.col("id").alias("owner_id"), rate.alias("monthly_rate"), *keep)
-    category = (F.when(F.col("monthly_rate") >= high, HIGH)
-                .when(F.col("monthly_rate") >= medium, MEDIUM)
-                .otherwise(LOW))
-    return tiered.withColumn("frequency_category", category)
+    return tiered.withColumn("frequency_category", tier_of(F.col("monthly_rate"), high, medium))
 
 
 def customer_value(customers: DataFrame, ledger: DataFrame,
@@ -71,11 +87,8 @@ def customer_value(customers: DataFrame, ledger: DataFrame,
     """
     sums = owner_inflow_sums(ledger).withColumnRenamed("owner_id", "customer_id")
     base = customer_tenure(customers, as_of).join(sums, "customer_id", "left")
-    total = kobo_to_naira("inflow_kobo")
-    margin = F.lit(Decimal(12 * margin_bp) / Decimal(10_000))
-    valued = (F.col("tenure_months") > 0) & (F.col("inflow_count") > 0)
-    clv = F.when(valued, divide_half_up(total * margin, F.col("tenure_months"), 2)) \
-        .otherwise(F.lit(0)).cast("decimal(20,2)")
+    clv = clv_from(F.col("inflow_kobo"), F.col("inflow_count"), F.col("tenure_months"),
+                   margin_bp)
     return base.select(
         "customer_id", "name", "tenure_months",
         F.coalesce(F.col("inflow_count"), F.lit(0)).cast("bigint").alias("total_transactions"),

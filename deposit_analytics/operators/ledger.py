@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from deposit_analytics.functions.money import divide_half_up, kobo_to_naira
 from deposit_analytics.sources.schemas import LEDGER_COLUMNS
@@ -31,15 +32,25 @@ def transactions(ledger: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """One row per distinct transaction id, keeping ``columns`` (default all).
 
     Copies of an id are identical in every column (the export guarantees it
-    and :func:`deposit_analytics.sources.loads.load_ledger` enforces it), so
-    distinct projected rows are distinct transactions. ``distinct`` keeps a
-    hash aggregate even with text columns, where keeping the first value per
-    id would fall back to a sort-based aggregate.
+    and :func:`deposit_analytics.sources.loads.load_ledger` enforces it).
+    With only numeric and time columns the rows are grouped by id, which
+    leaves them hash-partitioned by id: deduplicating the result again (as
+    the stages do when a report hands them an already deduplicated ledger)
+    then needs no further shuffle, and identical deduplications in one plan
+    share a single exchange. With text columns, ``distinct`` keeps a hash
+    aggregate where keeping a first value per id would need a sort.
     """
     cols = list(columns) if columns else LEDGER_COLUMNS
     if "id" not in cols:
         cols = ["id", *cols]
-    return ledger.select(*cols).distinct()
+    projected = ledger.select(*cols)
+    if any(isinstance(f.dataType, StringType) for f in projected.schema.fields):
+        return projected.distinct()
+    return projected.dropDuplicates(["id"])
+
+
+# Columns of the ledger that the reports read.
+REPORT_COLUMNS = ["id", "plan_id", "owner_id", "confirmed_amount", "transaction_date"]
 
 
 def inflows(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -138,6 +149,35 @@ def active_month_rate(ledger: DataFrame) -> DataFrame:
     )
 
 
+def owner_activity(ledger: DataFrame) -> DataFrame:
+    """Per payer, from one deduplication of the ledger: ``active_months``,
+    ``txns`` (all transactions), ``inflow_count`` and ``inflow_kobo``.
+
+    Reports that need both the monthly rate and the inflow totals of a
+    customer use this instead of two separate passes over the ledger: one
+    scan, one shuffle by id, then two partially aggregated roll-ups (payer and
+    month, then payer). ``inflow_kobo`` is NULL for a payer without inflows.
+    """
+    txns = transactions(ledger, ["id", "owner_id", "confirmed_amount", "transaction_date"])
+    monthly = (txns.groupBy("owner_id",
+                            F.year("transaction_date").alias("txn_year"),
+                            F.month("transaction_date").alias("txn_month"))
+               .agg(F.count(F.lit(1)).alias("txns"),
+                    F.count_if(is_inflow()).alias("inflows"),
+                    F.sum(F.when(is_inflow(), F.col("confirmed_amount"))).alias("kobo")))
+    return (monthly.groupBy("owner_id")
+            .agg(F.count(F.lit(1)).alias("active_months"),
+                 F.sum("txns").alias("txns"),
+                 F.sum("inflows").alias("inflow_count"),
+                 F.sum("kobo").alias("inflow_kobo")))
+
+
+def rate_from(txns: Column, active_months: Column) -> Column:
+    """Mean transactions per active month, half up to six decimals (0 without any)."""
+    rate = divide_half_up(txns.cast("decimal(20,0)"), active_months, 6, "decimal(14,6)")
+    return F.coalesce(F.when(active_months > 0, rate), F.lit(0).cast("decimal(14,6)"))
+
+
 # Reference SQL (DuckDB) for the stages above, over the raw export views.
 
 INFLOWS_SQL = """

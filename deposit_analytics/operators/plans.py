@@ -106,15 +106,18 @@ def plan_inactivity(plans: DataFrame, ledger: DataFrame,
 
     Inflows dated after ``as_of`` still count (giving a negative age); the
     date only replaces "today". NULL when neither date is known. ``last`` may
-    supply a precomputed ``plan_id, last_transaction_date`` aggregate.
+    supply a precomputed per-plan aggregate with ``plan_id`` and
+    ``last_transaction_date``; its other columns are carried through.
     """
     if last is None:
         last = last_inflow_date(ledger)
+    extra = [c for c in last.columns if c not in ("plan_id", "last_transaction_date")]
     joined = live_plans(plans).join(last, "plan_id", "left")
     since = F.coalesce(F.col("last_transaction_date"), F.col("created_at").cast("date"))
     return joined.select(
         "plan_id", "owner_id", "type", "last_transaction_date",
         days_between(since, as_of_literal(as_of)).alias("inactivity_days"),
+        *extra,
     )
 
 

@@ -56,15 +56,14 @@ def dormant_value_at_risk(plans: DataFrame, ledger: DataFrame,
     """Per owner of dormant plans: how many, how many never funded, the money
     ever paid into them (any payer, any date) and the longest idle time.
 
-    One per-plan aggregate of distinct inflows feeds both the dormancy clock
-    and the money total, so the ledger is deduplicated once.
+    One per-plan aggregate of distinct inflows carries both the dormancy
+    clock and the money total, so the ledger is read and deduplicated once
+    and joined to the plans once.
     """
-    per_plan = plan_inflow_totals(ledger)
-    last = per_plan.select("plan_id",
-                           F.col("last_inflow_at").cast("date").alias("last_transaction_date"))
-    idle = dormant(plans, ledger, as_of, idle_days, last=last)
-    money = per_plan.select("plan_id", "inflow_kobo")
-    return (idle.join(money, "plan_id", "left")
+    per_plan = plan_inflow_totals(ledger).select(
+        "plan_id", F.col("last_inflow_at").cast("date").alias("last_transaction_date"),
+        "inflow_kobo")
+    return (dormant(plans, ledger, as_of, idle_days, last=per_plan)
             .groupBy("owner_id")
             .agg(F.count(F.lit(1)).alias("dormant_count"),
                  F.count_if(F.col("last_transaction_date").isNull()).alias("never_funded_count"),
@@ -144,45 +143,52 @@ def dormancy_trend(plans: DataFrame, ledger: DataFrame, idle_days: int = 365,
     +1 dormant from the first month end past the idle limit and -1 at the
     month end where the next inflow resets the clock. Events are summed per
     month end and turned into counts by a running sum over the (small) month
-    calendar. Work is linear in the number of distinct inflow dates.
+    calendar. It is one pass: live plans joined to their distinct inflow
+    days, one window per plan (its partitioning is the join's), and the
+    events generated row by row. Work is linear in the distinct inflow days.
     """
     first, last = to_date(first_month), to_date(last_month)
     live = (live_plans(plans).where(F.col("created_at").isNotNull())
             .select("plan_id", F.col("created_at").cast("date").alias("created")))
     days = (ledger.where(is_inflow() & F.col("transaction_date").isNotNull())
             .select("plan_id", F.col("transaction_date").cast("date").alias("day"))
-            .distinct()
-            .join(live, "plan_id", "inner"))
+            .distinct())
+    # One row per (live plan, inflow day); a never-funded plan keeps one row with NULL day.
     by_plan = Window.partitionBy("plan_id").orderBy("day")
-    spans = days.select(
-        "plan_id", "created", "day",
-        F.lead("day").over(by_plan).alias("next_day"),
-        F.row_number().over(by_plan).alias("seq"))
-    # Span after each inflow date: dormant from day + idle + 1 (not before creation)
-    # until the next inflow date.
-    after_inflow = spans.select(
-        F.greatest(F.col("created"), F.date_add("day", idle_days + 1)).alias("start"),
-        F.col("next_day").alias("stop"))
-    # Span from creation to the first inflow, only when no inflow predates creation.
-    first_inflow = spans.where(F.col("seq") == 1).select("plan_id", F.col("day").alias("first_day"))
-    before_first = (live.join(first_inflow, "plan_id", "left")
-                    .where(F.col("first_day").isNull() | (F.col("first_day") > F.col("created")))
-                    .select(F.date_add("created", idle_days + 1).alias("start"),
-                            F.col("first_day").alias("stop")))
-    dormant_spans = (after_inflow.unionByName(before_first)
-                     .where(F.col("stop").isNull() | (F.col("start") < F.col("stop"))))
-    events = (live.select(F.last_day("created").alias("month_end"),
-                          F.lit(1).alias("live"), F.lit(0).alias("dormant"))
-              .unionByName(dormant_spans.select(F.last_day("start").alias("month_end"),
-                                                F.lit(0).alias("live"), F.lit(1).alias("dormant")))
-              .unionByName(dormant_spans.where(F.col("stop").isNotNull())
-                           .select(F.last_day("stop").alias("month_end"),
-                                   F.lit(0).alias("live"), F.lit(-1).alias("dormant"))))
-    calendar = _month_ends(plans.sparkSession, first, last)
+    history = (live.join(days, "plan_id", "left")
+               .withColumn("seq", F.row_number().over(by_plan))
+               .withColumn("next_day", F.lead("day").over(by_plan)))
+    created, day, next_day = F.col("created"), F.col("day"), F.col("next_day")
+    first_row = F.col("seq") == 1
+
+    def event(cond, when_col, live_delta: int, dormant_delta: int):
+        return F.when(cond, F.struct(F.last_day(when_col).alias("month_end"),
+                                     F.lit(live_delta).alias("live"),
+                                     F.lit(dormant_delta).alias("dormant")))
+
+    # Creation to first inflow, only when no inflow falls on or before creation.
+    from_creation = F.date_add(created, idle_days + 1)
+    creation_span = first_row & (day.isNull() | (day > created))
+    creation_open = creation_span & (day.isNull() | (from_creation < day))
+    creation_ends = creation_span & day.isNotNull() & (from_creation < day)
+    # After each inflow date, until the next one (never before creation).
+    from_inflow = F.greatest(created, F.date_add(day, idle_days + 1))
+    inflow_open = day.isNotNull() & (next_day.isNull() | (from_inflow < next_day))
+    inflow_ends = day.isNotNull() & next_day.isNotNull() & (from_inflow < next_day)
+    events = F.array_compact(F.array(
+        event(first_row, created, 1, 0),
+        event(creation_open, from_creation, 0, 1),
+        event(creation_ends, day, 0, -1),
+        event(inflow_open, from_inflow, 0, 1),
+        event(inflow_ends, next_day, 0, -1),
+    ))
     first_end = F.last_day(F.lit(first))
-    deltas = (events.where(F.col("month_end") <= F.last_day(F.lit(last)))
+    deltas = (history.select(F.explode(events).alias("e")).select("e.*")
+              .where(F.col("month_end") <= F.last_day(F.lit(last)))
               .groupBy(F.greatest(F.col("month_end"), first_end).alias("month_end"))
               .agg(F.sum("live").alias("live"), F.sum("dormant").alias("dormant")))
+    calendar = _month_ends(plans.sparkSession, first, last)
+    # The running sum spans the month calendar only (one row per month).
     running = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     return (calendar.join(deltas, "month_end", "left")
             .select("month_end",

@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deposit_analytics.functions.dates import completed_months
 from deposit_analytics.functions.money import divide_half_up
-from deposit_analytics.operators.customers import customer_value, frequency_tiers, tier_rank
+from deposit_analytics.operators.customers import clv_from, customer_value, tier_of, tier_rank
+from deposit_analytics.operators.ledger import owner_activity, rate_from
 from deposit_analytics.plans.sql_common import (
     NAME,
     TXN_CTES,
@@ -54,13 +56,16 @@ def clv_by_frequency_tier(customers: DataFrame, ledger: DataFrame,
     """Lifetime value summarised per frequency tier, High to Low.
 
     ``valued_count`` counts customers with a positive value; ``mean_clv`` is
-    ``total_clv / customer_count`` rounded half up to kobo.
+    ``total_clv / customer_count`` rounded half up to kobo. Each customer's
+    rate and value come from one per-payer profile of the ledger joined once
+    to the customer table.
     """
-    value = customer_value(customers, ledger, as_of).select(
-        F.col("customer_id").alias("owner_id"), "estimated_clv")
-    tiers = frequency_tiers(customers, ledger)
-    summary = (tiers.join(value, "owner_id", "inner")
-               .groupBy("frequency_category")
+    profile = owner_activity(ledger).withColumnRenamed("owner_id", "id")
+    scored = customers.select("id", "date_joined").join(profile, "id", "left").select(
+        tier_of(rate_from(F.col("txns"), F.col("active_months"))).alias("frequency_category"),
+        clv_from(F.col("inflow_kobo"), F.col("inflow_count"),
+                 completed_months(F.col("date_joined"), as_of)).alias("estimated_clv"))
+    summary = (scored.groupBy("frequency_category")
                .agg(F.count(F.lit(1)).alias("customer_count"),
                     F.count_if(F.col("estimated_clv") > 0).alias("valued_count"),
                     F.sum("estimated_clv").alias("clv_sum")))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deposit_analytics.functions.dates import to_date
+from deposit_analytics.operators.ledger import REPORT_COLUMNS, transactions
 from deposit_analytics.plans.cross_sell import CROSS_SELL_CUSTOMERS_SQL, cross_sell_customers
 from deposit_analytics.plans.dormancy import DORMANT_PLANS_SQL, dormant_plans
 from deposit_analytics.plans.frequency import FREQUENCY_SEGMENTS_SQL, frequency_segments
@@ -41,8 +42,9 @@ def snapshot(tables: Tables) -> Tables:
                                           "date_joined").checkpoint(),
         plans=tables.plans.select("id", "owner_id", "is_regular_savings", "is_a_fund",
                                   "is_archived", "is_deleted", "created_on").checkpoint(),
-        ledger=tables.ledger.select("id", "plan_id", "owner_id", "confirmed_amount",
-                                    "transaction_date").checkpoint(),
+        # Deduplicated by id before the checkpoint: the reports' own
+        # deduplication then finds the rows already partitioned by id.
+        ledger=transactions(tables.ledger, REPORT_COLUMNS).checkpoint(),
     )
 
 

@@ -7,36 +7,63 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deposit_analytics.functions.dates import as_of_literal, completed_months, days_between
 from deposit_analytics.functions.money import naira_or_zero
-from deposit_analytics.operators.customers import customer_value, frequency_tiers
-from deposit_analytics.operators.plans import dormant, multi_product_owners
-from deposit_analytics.plans.sql_common import TXN_CTES, cents, clv_ctes, naira, rate_decimal, tiers_ctes
+from deposit_analytics.functions.text import display_name
+from deposit_analytics.operators.customers import clv_from, tier_of
+from deposit_analytics.operators.ledger import last_inflow, owner_activity, rate_from
+from deposit_analytics.operators.plans import is_investment, is_savings
+from deposit_analytics.plans.sql_common import (
+    TXN_CTES,
+    cents,
+    clv_ctes,
+    naira,
+    rate_decimal,
+    tiers_ctes,
+)
 
 
 def customer_scorecard(customers: DataFrame, plans: DataFrame, ledger: DataFrame,
-                       as_of: dt.date | str | None = None) -> DataFrame:
+                       as_of: dt.date | str | None = None, idle_days: int = 365) -> DataFrame:
     """Frequency tier, tenure, lifetime value, deposits, cross-sell status and
     dormant plan count for every customer, each as its own report defines it.
 
-    Every input is first reduced to one row per customer (or owner), so the
-    joins below are one-to-one on the customer key and share its partitioning.
+    The ledger is read twice, once per grain: a per-payer profile (monthly
+    rate and inflow totals from one deduplication) and a per-plan latest
+    inflow (which also marks funded plans). The plan side is rolled up to
+    one row per owner (funded plans of each kind, dormant plans) in a single
+    aggregate, so the final joins are one-to-one on the customer key.
     """
-    value = customer_value(customers, ledger, as_of)
-    tiers = frequency_tiers(customers, ledger).withColumnRenamed("owner_id", "customer_id")
-    both_kinds = (multi_product_owners(plans, ledger)
-                  .select(F.col("owner_id").alias("customer_id"),
-                          F.lit(True).alias("holds_both")))
-    idle = (dormant(plans, ledger, as_of)
-            .groupBy(F.col("owner_id").alias("customer_id"))
-            .agg(F.count(F.lit(1)).alias("dormant_plan_count")))
-    joined = (value.join(tiers, "customer_id", "inner")
-              .join(both_kinds, "customer_id", "left")
-              .join(idle, "customer_id", "left"))
-    # A cross-sell customer also needs an inflow of their own (a deposit total).
-    cross_sell = F.coalesce(F.col("holds_both"), F.lit(False)) & F.col("inflow_kobo").isNotNull()
+    profile = owner_activity(ledger).withColumnRenamed("owner_id", "customer_id")
+    people = customers.select(F.col("id").alias("customer_id"), display_name().alias("name"),
+                              completed_months(F.col("date_joined"), as_of)
+                              .alias("tenure_months"))
+    per_plan = last_inflow(ledger).select(
+        F.col("plan_id").alias("id"), F.lit(True).alias("funded"),
+        F.col("last_inflow_at").cast("date").alias("last_day"))
+    live = ((F.col("is_archived") == 0) & (F.col("is_deleted") == 0)
+            & (is_savings() | is_investment()))
+    since = F.coalesce(F.col("last_day"), F.col("created_on").cast("date"))
+    idle = live & (days_between(since, as_of_literal(as_of)) > idle_days)
+    funded = F.coalesce(F.col("funded"), F.lit(False))
+    per_owner = (plans.join(per_plan, "id", "left")
+                 .groupBy(F.col("owner_id").alias("customer_id"))
+                 .agg(F.count_if(funded & is_savings()).alias("savings_count"),
+                      F.count_if(funded & is_investment()).alias("investment_count"),
+                      F.count_if(F.coalesce(idle, F.lit(False))).alias("dormant_plan_count")))
+    joined = (people.join(profile, "customer_id", "left")
+              .join(per_owner, "customer_id", "left"))
+    rate = rate_from(F.col("txns"), F.col("active_months"))
+    cross_sell = ((F.coalesce(F.col("savings_count"), F.lit(0)) >= 1)
+                  & (F.coalesce(F.col("investment_count"), F.lit(0)) >= 1)
+                  & F.col("inflow_kobo").isNotNull())
     return joined.select(
-        "customer_id", "name", "monthly_rate", "frequency_category", "tenure_months",
-        "estimated_clv",
+        "customer_id", "name",
+        rate.alias("monthly_rate"),
+        tier_of(rate).alias("frequency_category"),
+        "tenure_months",
+        clv_from(F.col("inflow_kobo"), F.col("inflow_count"), F.col("tenure_months"))
+        .alias("estimated_clv"),
         naira_or_zero("inflow_kobo").alias("total_deposits"),
         cross_sell.alias("is_cross_sell"),
         F.coalesce(F.col("dormant_plan_count"), F.lit(0)).cast("bigint")
