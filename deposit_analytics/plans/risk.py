@@ -67,13 +67,13 @@ def plan_features(plans: DataFrame, ledger: DataFrame, cutoffs: list[dt.date],
     per_plan = days.groupBy("plan_id").agg(*aggs)
     live = live_plans(plans).where(F.col("created_at").isNotNull())
     joined = live.join(per_plan, "plan_id", "left")
-    rows = []
+    created = F.col("created_at").cast("date")
+    snapshots = []
     for i, cut in enumerate(cutoffs):
         c = F.lit(cut)
-        created = F.col("created_at").cast("date")
         since = F.coalesce(F.col(f"last_{i}"), created)
-        rows.append(joined.where(created <= c).select(
-            "plan_id", "owner_id", "type", F.lit(cut).alias("cutoff"),
+        snapshots.append(F.when(created <= c, F.struct(
+            c.alias("cutoff"),
             F.datediff(c, since).cast("double").alias("idle_days"),
             F.datediff(c, created).cast("double").alias("age_days"),
             F.coalesce(F.col(f"n90_{i}"), F.lit(0)).cast("double").alias("inflow_days_90"),
@@ -84,11 +84,11 @@ def plan_features(plans: DataFrame, ledger: DataFrame, cutoffs: list[dt.date],
             F.when(F.col("type") == "Savings", 1.0).otherwise(0.0).alias("is_savings_plan"),
             F.when(F.col(f"last_{i}").isNull(), 1.0).otherwise(0.0).alias("never_funded"),
             F.when(F.coalesce(F.col(f"next_{i}"), F.lit(0)) == 0, 1.0).otherwise(0.0)
-            .alias("label")))
-    out = rows[0]
-    for extra in rows[1:]:
-        out = out.unionByName(extra)
-    return out
+            .alias("label"))))
+    # One row per (plan, cut-off) the plan existed at, from a single pass.
+    return (joined.select("plan_id", "owner_id", "type",
+                          F.explode(F.array_compact(F.array(*snapshots))).alias("s"))
+            .select("plan_id", "owner_id", "type", "s.*"))
 
 
 def fit_risk_model(training: DataFrame, max_iter: int = 25):

@@ -7,9 +7,7 @@ The library never creates a session inside a report; callers bring their own.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -70,12 +68,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     spark.sparkContext.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
