@@ -178,6 +178,15 @@ def plan_inactivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_ops.plan_inactivity(t.plans, t.ledger)
 
 
+def owner_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.owner_activity(read_tables(spark, tables_dir).ledger)
+
+
+def third_party_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return activity.third_party_deposits(t.plans, t.ledger)
+
+
 def customer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_ops.customer_tenure(read_tables(spark, tables_dir).customers)
 

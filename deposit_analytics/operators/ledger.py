@@ -214,6 +214,17 @@ SELECT owner_id, CAST(year(transaction_date) AS INTEGER) AS txn_year,
 FROM txn GROUP BY ALL
 """
 
+OWNER_ACTIVITY_SQL = """
+WITH txn AS (SELECT DISTINCT ON (id) * FROM savings_savingsaccount),
+monthly AS (SELECT owner_id, year(transaction_date) AS y, month(transaction_date) AS m,
+                   count(*) AS n, count(*) FILTER (WHERE confirmed_amount > 0) AS inflows,
+                   sum(confirmed_amount) FILTER (WHERE confirmed_amount > 0) AS kobo
+            FROM txn GROUP BY ALL)
+SELECT owner_id, count(*) AS active_months, CAST(sum(n) AS BIGINT) AS txns,
+       CAST(sum(inflows) AS BIGINT) AS inflow_count, CAST(sum(kobo) AS BIGINT) AS inflow_kobo
+FROM monthly GROUP BY owner_id
+"""
+
 ACTIVE_MONTH_RATE_SQL = """
 WITH txn AS (SELECT DISTINCT ON (id) * FROM savings_savingsaccount),
 monthly AS (SELECT owner_id, year(transaction_date) AS y, month(transaction_date) AS m,

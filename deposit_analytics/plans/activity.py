@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deposit_analytics.functions.dates import days_between, month_start
 from deposit_analytics.functions.money import kobo_to_naira, naira_or_zero
 from deposit_analytics.functions.text import display_name
+from deposit_analytics.operators.joins import lookup_join
 from deposit_analytics.operators.ledger import (
     inflows,
     is_inflow,
@@ -200,3 +201,41 @@ SELECT p.id AS plan_id, p.owner_id, coalesce(q.n, 0) AS inflow_count,
        q.first_at AS first_inflow_at, q.last_at AS last_inflow_at
 FROM plans_plan p LEFT JOIN per_plan q ON q.plan_id = p.id
 """
+
+
+def third_party_deposits(plans: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per plan owner and calendar month: inflows paid into the owner's plans
+    by someone else — how many, from how many distinct payers, and how much.
+
+    A measure of third-party funding (family, employers, group savings).
+    Inflows are distinct ids with a known date, payer and plan; the plan's
+    owner comes from a lookup that salts very hot plans.
+    """
+    dated = inflows(ledger.where(F.col("transaction_date").isNotNull()
+                                 & F.col("owner_id").isNotNull()),
+                    ["id", "plan_id", "owner_id", "confirmed_amount", "transaction_date"])
+    owners = (plans.where(F.col("owner_id").isNotNull())
+              .select(F.col("id").alias("plan_id"), F.col("owner_id").alias("plan_owner")))
+    paid_in = (lookup_join(dated, owners, "plan_id", how="inner",
+                           counts_from=ledger.select("plan_id"))
+               .where(F.col("owner_id") != F.col("plan_owner")))
+    per_payer = (paid_in.groupBy("plan_owner", month_start(F.col("transaction_date"))
+                                 .alias("month"), "owner_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("confirmed_amount").alias("kobo")))
+    return (per_payer.groupBy("plan_owner", "month")
+            .agg(F.sum("n").alias("deposits"), F.count(F.lit(1)).alias("payers"),
+                 F.sum("kobo").alias("kobo"))
+            .select(F.col("plan_owner").alias("owner_id"), "month", "deposits", "payers",
+                    kobo_to_naira("kobo").alias("amount")))
+
+
+THIRD_PARTY_DEPOSITS_SQL = f"""
+WITH {TXN_CTES}
+SELECT p.owner_id, CAST(date_trunc('month', i.transaction_date) AS DATE) AS month,
+       count(*) AS deposits, count(DISTINCT i.owner_id) AS payers,
+       {naira('sum(i.confirmed_amount)')} AS amount
+FROM inflow i JOIN plans_plan p ON p.id = i.plan_id
+WHERE i.transaction_date IS NOT NULL AND i.owner_id IS NOT NULL AND p.owner_id IS NOT NULL
+  AND i.owner_id <> p.owner_id
+GROUP BY ALL
+"""

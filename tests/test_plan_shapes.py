@@ -19,7 +19,7 @@ REPORTS = [
     "frequency_segments_by_cohort", "clv_by_frequency_tier", "plan_reactivations",
     "plan_deposit_totals", "dormancy_trend", "monthly_active_savers", "ledger_rejects",
     "plan_rejects", "repeated_deliveries", "late_arrivals", "ledger_quality_summary",
-    "status_amount_conflicts", "shared_email_accounts",
+    "status_amount_conflicts", "shared_email_accounts", "owner_activity", "third_party_deposits",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",

@@ -52,6 +52,8 @@ CASES = {
     "live_plans": (jobs.live_plans, plans.LIVE_PLANS_SQL, False),
     "plan_inactivity": (jobs.plan_inactivity, plans.PLAN_INACTIVITY_SQL, False),
     "frequency_tiers": (jobs.frequency_tiers, customers.FREQUENCY_TIERS_SQL, False),
+    "owner_activity": (jobs.owner_activity, ledger.OWNER_ACTIVITY_SQL, False),
+    "third_party_deposits": (jobs.third_party_deposits, activity.THIRD_PARTY_DEPOSITS_SQL, False),
     "ledger_rejects": (jobs.ledger_rejects, quality.LEDGER_REJECTS_SQL, False),
     "plan_rejects": (jobs.plan_rejects, quality.PLAN_REJECTS_SQL, False),
     "repeated_deliveries": (jobs.repeated_deliveries, quality.REPEATED_DELIVERIES_SQL, False),
