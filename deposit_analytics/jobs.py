@@ -22,7 +22,7 @@ from deposit_analytics.plans import activity, cross_sell, dormancy, frequency, l
 from deposit_analytics.plans import approximate, funding, risk, scorecard
 from deposit_analytics.plans import report_run as run
 from deposit_analytics.session import checkpoint_root
-from deposit_analytics.sources import loads, upsert
+from deposit_analytics.sources import loads, tables, upsert
 from deposit_analytics.sources.schemas import CUSTOMERS, LEDGER, PLANS
 from deposit_analytics.sources.tables import read_table, read_tables, table_path
 from deposit_analytics.streaming import ledger_streams
@@ -178,6 +178,18 @@ def plan_inactivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_ops.plan_inactivity(t.plans, t.ledger)
 
 
+def scan_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.scan_customers(read_table(spark, tables_dir, CUSTOMERS))
+
+
+def scan_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.scan_plans(read_table(spark, tables_dir, PLANS))
+
+
+def scan_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.scan_ledger(read_table(spark, tables_dir, LEDGER))
+
+
 def owner_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.owner_activity(read_tables(spark, tables_dir).ledger)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deposit_analytics.sources.schemas import (
     CUSTOMERS,
@@ -64,3 +65,67 @@ def tables_from(customers: DataFrame, plans: DataFrame, ledger: DataFrame) -> Ta
     """:class:`Tables` from DataFrames read by any Spark source, conformed."""
     return Tables(customers=conform(customers, CUSTOMERS), plans=conform(plans, PLANS),
                   ledger=conform(ledger, LEDGER))
+
+
+def _pick(df: DataFrame, table: str, mapping: list[tuple[str, str, str]],
+          columns: list[str] | None) -> DataFrame:
+    missing = [source for source, _, _ in mapping if source not in df.columns]
+    if missing:
+        raise ValueError(f"{table}: missing columns {missing}")
+    wanted = [m for m in mapping if columns is None or m[1] in columns]
+    return df.select(*[F.col(source).cast(kind).alias(target) for source, target, kind in wanted])
+
+
+def scan_customers(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Customer dimension from any Spark source, in the library's own names:
+    ``customer_id, first_name, last_name, joined_at`` (or the chosen ``columns``)."""
+    return _pick(df, CUSTOMERS, [("id", "customer_id", "bigint"),
+                                 ("first_name", "first_name", "string"),
+                                 ("last_name", "last_name", "string"),
+                                 ("date_joined", "joined_at", "timestamp_ntz")], columns)
+
+
+def scan_plans(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Plan dimension: ``plan_id, owner_id, is_savings, is_investment,
+    is_archived, is_deleted, created_at``; flags cast to int (booleans become 0/1)."""
+    return _pick(df, PLANS, [("id", "plan_id", "bigint"), ("owner_id", "owner_id", "bigint"),
+                             ("is_regular_savings", "is_savings", "int"),
+                             ("is_a_fund", "is_investment", "int"),
+                             ("is_archived", "is_archived", "int"),
+                             ("is_deleted", "is_deleted", "int"),
+                             ("created_on", "created_at", "timestamp_ntz")], columns)
+
+
+def scan_ledger(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Transaction facts: ``txn_id, plan_id, owner_id, amount_minor, txn_at``.
+
+    Amounts must be whole kobo: a fractional amount from a decimal or
+    floating-point source raises when the row is read instead of being
+    truncated.
+    """
+    amount = F.col("confirmed_amount")
+    whole = F.when(amount.isNull() | (amount == F.floor(amount)), amount).otherwise(
+        F.raise_error(F.concat(F.lit("fractional kobo amount: "), amount.cast("string"))))
+    checked = df.withColumn("confirmed_amount", whole) if "confirmed_amount" in df.columns else df
+    return _pick(checked, LEDGER, [("id", "txn_id", "bigint"), ("plan_id", "plan_id", "bigint"),
+                                   ("owner_id", "owner_id", "bigint"),
+                                   ("confirmed_amount", "amount_minor", "bigint"),
+                                   ("transaction_date", "txn_at", "timestamp_ntz")], columns)
+
+
+# Reference SQL (DuckDB) for the three scans over the export views.
+SCAN_CUSTOMERS_SQL = """
+SELECT id AS customer_id, first_name, last_name, date_joined AS joined_at FROM users_customuser
+"""
+
+SCAN_PLANS_SQL = """
+SELECT id AS plan_id, owner_id, is_regular_savings AS is_savings, is_a_fund AS is_investment,
+       is_archived, is_deleted, created_on AS created_at
+FROM plans_plan
+"""
+
+SCAN_LEDGER_SQL = """
+SELECT id AS txn_id, plan_id, owner_id, confirmed_amount AS amount_minor,
+       transaction_date AS txn_at
+FROM savings_savingsaccount
+"""

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from deposit_analytics.sources import conform, loads, tables_from, upsert
 from deposit_analytics.sources.publish import current_version, publish, read_published
 from deposit_analytics.sources.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
-from deposit_analytics.sources.tables import read_table, table_path
+from deposit_analytics.sources.tables import (
+    read_table,
+    scan_customers,
+    scan_ledger,
+    scan_plans,
+    table_path,
+)
 from tests.conftest import assert_same_rows, data_dir, run_sql
 
 
@@ -136,3 +142,24 @@ def test_conform_casts_and_orders_other_sources(spark):
     t = tables_from(read_table(spark, data_dir("sf0.001"), "users_customuser"), raw,
                     read_table(spark, data_dir("sf0.001"), "savings_savingsaccount"))
     assert t.plans.count() == raw.count()
+
+
+def test_scan_ledger_rejects_fractional_amounts(spark):
+    # Made-up rows from a source that stores amounts as decimals.
+    raw = spark.createDataFrame([(1, 10, 5, "150.00"), (2, 10, 5, "12.50")],
+                                "id long, plan_id long, owner_id long, confirmed_amount string")
+    raw = raw.withColumn("confirmed_amount", F.col("confirmed_amount").cast("decimal(12,2)")) \
+        .withColumn("transaction_date", F.lit(None).cast("timestamp_ntz"))
+    with pytest.raises(Exception, match="fractional kobo"):
+        scan_ledger(raw).collect()
+    assert scan_ledger(raw.where("id = 1")).first().amount_minor == 150
+
+
+def test_scans_accept_boolean_flags_and_select_columns(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "plans_plan")
+    as_bool = raw.withColumn("is_deleted", F.col("is_deleted") == 1)
+    scanned = scan_plans(as_bool, columns=["plan_id", "is_deleted"])
+    assert scanned.columns == ["plan_id", "is_deleted"]
+    assert dict(scanned.dtypes)["is_deleted"] == "int"
+    assert scan_customers(read_table(spark, data_dir("sf0.001"), "users_customuser")).columns == \
+        ["customer_id", "first_name", "last_name", "joined_at"]

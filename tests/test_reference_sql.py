@@ -14,6 +14,7 @@ from deposit_analytics import jobs
 from deposit_analytics.operators import customers, ledger, plans, quality
 from deposit_analytics.plans import activity, cross_sell, dormancy, frequency, lifetime_value
 from deposit_analytics.plans import scorecard
+from deposit_analytics.sources import tables
 from tests.conftest import assert_same_rows, data_dir, run_sql
 
 # (job, reference SQL, compare in order)
@@ -53,6 +54,9 @@ CASES = {
     "plan_inactivity": (jobs.plan_inactivity, plans.PLAN_INACTIVITY_SQL, False),
     "frequency_tiers": (jobs.frequency_tiers, customers.FREQUENCY_TIERS_SQL, False),
     "owner_activity": (jobs.owner_activity, ledger.OWNER_ACTIVITY_SQL, False),
+    "scan_customers": (jobs.scan_customers, tables.SCAN_CUSTOMERS_SQL, False),
+    "scan_plans": (jobs.scan_plans, tables.SCAN_PLANS_SQL, False),
+    "scan_ledger": (jobs.scan_ledger, tables.SCAN_LEDGER_SQL, False),
     "third_party_deposits": (jobs.third_party_deposits, activity.THIRD_PARTY_DEPOSITS_SQL, False),
     "ledger_rejects": (jobs.ledger_rejects, quality.LEDGER_REJECTS_SQL, False),
     "plan_rejects": (jobs.plan_rejects, quality.PLAN_REJECTS_SQL, False),
