@@ -41,219 +41,265 @@ def output_root(spark: SparkSession, name: str, tables_dir: str) -> str:
 # Reports.
 
 def cross_sell_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with funded savings and investment plans, their plan counts and deposits."""
     t = read_tables(spark, tables_dir)
     return cross_sell.cross_sell_customers(t.customers, t.plans, t.ledger)
 
 
 def frequency_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head count and mean monthly transaction rate per frequency tier."""
     t = read_tables(spark, tables_dir)
     return frequency.frequency_segments(t.customers, t.ledger)
 
 
 def dormant_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live savings or investment plans without an inflow for over 365 days."""
     t = read_tables(spark, tables_dir)
     return dormancy.dormant_plans(t.plans, t.ledger)
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's tenure, inflow count and estimated lifetime value."""
     t = read_tables(spark, tables_dir)
     return lifetime_value.customer_lifetime_value(t.customers, t.ledger)
 
 
 def customer_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer with tier, tenure, value, deposits, cross-sell flag and dormant plans."""
     t = read_tables(spark, tables_dir)
     return scorecard.customer_scorecard(t.customers, t.plans, t.ledger)
 
 
 def cross_sell_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers funding only one plan kind, ranked by deposits, as cross-sell candidates."""
     t = read_tables(spark, tables_dir)
     return cross_sell.cross_sell_targets(t.customers, t.plans, t.ledger)
 
 
 def dormant_value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner of dormant plans: count, never-funded count, money paid in, longest idle time."""
     t = read_tables(spark, tables_dir)
     return dormancy.dormant_value_at_risk(t.plans, t.ledger)
 
 
 def monthly_inflow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflow count, paying customers and money in per calendar month."""
     return activity.monthly_inflow_totals(read_tables(spark, tables_dir).ledger)
 
 
 def plan_kind_inflow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans, funded plans and inflow money per plan kind, unknown plans included."""
     t = read_tables(spark, tables_dir)
     return activity.plan_kind_inflow_summary(t.plans, t.ledger)
 
 
 def first_deposit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First dated inflow of each paying customer and the days from joining to it."""
     t = read_tables(spark, tables_dir)
     return activity.first_deposit_lag(t.customers, t.ledger)
 
 
 def top_depositors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 customers with the largest inflow totals, ranked."""
     t = read_tables(spark, tables_dir)
     return activity.top_depositors(t.customers, t.ledger)
 
 
 def frequency_segments_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The frequency tier report split by the year customers joined."""
     t = read_tables(spark, tables_dir)
     return frequency.frequency_segments_by_cohort(t.customers, t.ledger)
 
 
 def clv_by_frequency_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime value summarised per frequency tier."""
     t = read_tables(spark, tables_dir)
     return lifetime_value.clv_by_frequency_tier(t.customers, t.ledger)
 
 
 def plan_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflow dates that end a gap of more than a year since the plan's previous inflow."""
     t = read_tables(spark, tables_dir)
     return dormancy.plan_reactivations(t.plans, t.ledger)
 
 
 def plan_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan: inflow count and total, first and last inflow times."""
     t = read_tables(spark, tables_dir)
     return activity.plan_deposit_totals(t.plans, t.ledger)
 
 
 def dormancy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end counts of live and dormant plans from January 2016 to June 2025."""
     t = read_tables(spark, tables_dir)
     return dormancy.dormancy_trend(t.plans, t.ledger)
 
 
 def monthly_active_savers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers transacting and paying in per calendar month."""
     return activity.monthly_active_savers(read_tables(spark, tables_dir).ledger)
 
 
 # Stages.
 
 def inflows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ledger transactions with a positive confirmed amount, all columns."""
     return ledger_ops.inflows(read_tables(spark, tables_dir).ledger)
 
 
 def funded_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans with at least one inflow, with owner and normalised kind flags."""
     t = read_tables(spark, tables_dir)
     return plan_ops.funded_plans(t.plans, t.ledger)
 
 
 def funded_plan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funded savings and investment plans per plan owner."""
     t = read_tables(spark, tables_dir)
     return plan_ops.funded_plan_counts(t.plans, t.ledger)
 
 
 def multi_product_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan owners with at least one funded plan of each kind."""
     t = read_tables(spark, tables_dir)
     return plan_ops.multi_product_owners(t.plans, t.ledger)
 
 
 def deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflow total per payer in naira."""
     return ledger_ops.deposit_totals(read_tables(spark, tables_dir).ledger)
 
 
 def monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per payer and calendar month, any amount."""
     return ledger_ops.monthly_activity(read_tables(spark, tables_dir).ledger)
 
 
 def active_month_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean transactions per active month per payer."""
     return ledger_ops.active_month_rate(read_tables(spark, tables_dir).ledger)
 
 
 def frequency_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's monthly rate and frequency tier."""
     t = read_tables(spark, tables_dir)
     return customer_ops.frequency_tiers(t.customers, t.ledger)
 
 
 def last_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest inflow time per credited plan id."""
     return ledger_ops.last_inflow(read_tables(spark, tables_dir).ledger)
 
 
 def deposit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflow count, total and mean per payer."""
     return ledger_ops.deposit_stats(read_tables(spark, tables_dir).ledger)
 
 
 def live_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live savings or investment plans, labelled by type."""
     return plan_ops.live_plans(read_tables(spark, tables_dir).plans)
 
 
 def plan_inactivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since each live plan's last inflow, or since creation."""
     t = read_tables(spark, tables_dir)
     return plan_ops.plan_inactivity(t.plans, t.ledger)
 
 
 def scan_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer export in the library's column names."""
     return tables.scan_customers(read_table(spark, tables_dir, CUSTOMERS))
 
 
 def scan_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plan export in the library's column names, flags as integers."""
     return tables.scan_plans(read_table(spark, tables_dir, PLANS))
 
 
 def scan_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger export in the library's column names; fractional kobo is rejected."""
     return tables.scan_ledger(read_table(spark, tables_dir, LEDGER))
 
 
 def owner_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payer: active months, transactions, inflow count and total, from one pass."""
     return ledger_ops.owner_activity(read_tables(spark, tables_dir).ledger)
 
 
 def third_party_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan owner and month: inflows paid into their plans by other customers."""
     t = read_tables(spark, tables_dir)
     return activity.third_party_deposits(t.plans, t.ledger)
 
 
 def customer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's display name and completed months since joining."""
     return customer_ops.customer_tenure(read_tables(spark, tables_dir).customers)
 
 
 # Data-quality checks.
 
 def ledger_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger transactions failing referential or validity checks, with every reason."""
     t = read_tables(spark, tables_dir)
     return quality.ledger_rejects(t.plans, t.customers, t.ledger)
 
 
 def plan_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans with missing or unknown owners, NULL flags or creation dates, or created before the owner joined."""
     t = read_tables(spark, tables_dir)
     return quality.plan_rejects(t.plans, t.customers)
 
 
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once, with the number of copies."""
     return quality.repeated_deliveries(read_tables(spark, tables_dir).ledger)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions written to the ledger more than 7 days after they happened."""
     return quality.late_arrivals(read_tables(spark, tables_dir).ledger)
 
 
 def ledger_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row profile of the ledger: records, transactions, amount signs, dates, orphans."""
     t = read_tables(spark, tables_dir)
     return quality.ledger_quality_summary(t.plans, t.ledger)
 
 
 def status_amount_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose gateway status contradicts their confirmed amount."""
     return quality.status_amount_conflicts(read_tables(spark, tables_dir).ledger)
 
 
 def shared_email_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts sharing one e-mail address, ignoring case and padding."""
     return quality.shared_email_accounts(read_tables(spark, tables_dir).customers)
 
 
 # Loads and merges.
 
 def load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the customer export and publish the conformed customer dataset."""
     return loads.load_customers(spark, table_path(tables_dir, CUSTOMERS),
                                 output_root(spark, "customers", tables_dir))
 
 
 def load_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the plan export and publish the conformed plan dataset."""
     return loads.load_plans(spark, table_path(tables_dir, PLANS),
                             output_root(spark, "plans", tables_dir))
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the ledger export, keep one record per id, publish it partitioned by month."""
     return loads.load_ledger(spark, table_path(tables_dir, LEDGER),
                              output_root(spark, "ledger", tables_dir))
 
 
 def upsert_ledger_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the ledger into a published dataset one daily load batch at a time."""
     return upsert.upsert_ledger_batches(read_table(spark, tables_dir, LEDGER),
                                         output_root(spark, "ledger-upserts", tables_dir))
 
@@ -270,6 +316,7 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest ledger files as a stream into a dataset, each transaction exactly once."""
     root = output_root(spark, "ledger-stream", tables_dir)
     return ledger_streams.stream_ledger_ingest(_ledger_stream(spark, tables_dir),
                                                f"{root}/data", f"{root}/checkpoint",
@@ -277,6 +324,7 @@ def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep payer inflow totals current as ledger files stream in."""
     root = output_root(spark, "deposit-totals-stream", tables_dir)
     return ledger_streams.streaming_deposit_totals(_ledger_stream(spark, tables_dir),
                                                    f"{root}/table", f"{root}/checkpoint",
@@ -284,6 +332,7 @@ def streaming_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep per payer and month transaction counts current as ledger files stream in."""
     root = output_root(spark, "monthly-activity-stream", tables_dir)
     return ledger_streams.streaming_monthly_activity(_ledger_stream(spark, tables_dir),
                                                      f"{root}/table", f"{root}/checkpoint",
@@ -291,6 +340,7 @@ def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def streaming_dormancy_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the set of dormant live plans current as inflows stream in."""
     root = output_root(spark, "dormancy-alerts-stream", tables_dir)
     return ledger_streams.streaming_dormancy_alerts(_ledger_stream(spark, tables_dir),
                                                     read_table(spark, tables_dir, PLANS),
@@ -301,6 +351,7 @@ def streaming_dormancy_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
 # Graph.
 
 def funding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of customers connected by paying into each other's plans."""
     checkpoint_root(spark)
     t = read_tables(spark, tables_dir)
     return funding.funding_groups(t.plans, t.ledger)
@@ -309,15 +360,18 @@ def funding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Approximate summaries.
 
 def approx_monthly_active_savers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct transacting customers per month (within 2%)."""
     return approximate.approx_monthly_active_savers(read_tables(spark, tables_dir).ledger)
 
 
 def approx_deposit_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile inflow per plan kind."""
     t = read_tables(spark, tables_dir)
     return approximate.approx_deposit_quantiles(t.plans, t.ledger)
 
 
 def approx_clv_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of positive lifetime values."""
     t = read_tables(spark, tables_dir)
     return approximate.approx_clv_percentiles(t.customers, t.ledger)
 
@@ -325,6 +379,7 @@ def approx_clv_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Model.
 
 def dormancy_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each live plan gets no inflow in the next year, learned from history."""
     t = read_tables(spark, tables_dir)
     return risk.dormancy_risk_scores(t.plans, t.ledger)
 
@@ -332,5 +387,6 @@ def dormancy_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Publishing run of the four headline reports.
 
 def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute the four headline reports for one date and publish each partitioned by date."""
     return run.report_run(spark, read_tables(spark, tables_dir),
                           output_root(spark, "reports", tables_dir))
