@@ -95,7 +95,8 @@ def plan_rejects(plans: DataFrame, customers: DataFrame) -> DataFrame:
     """
     owners = customers.select(F.col("id").alias("owner_id"), F.lit(True).alias("owner_known"),
                               "date_joined")
-    joined = plans.join(owners, "owner_id", "left")
+    # An owner may hold a large share of all plans: salted lookup.
+    joined = lookup_join(plans, owners, "owner_id")
     flags = ["is_regular_savings", "is_a_fund", "is_archived", "is_deleted"]
     any_null_flag = F.lit(False)
     for name in flags:
@@ -259,15 +260,17 @@ FROM keyed WHERE conflict IS NOT NULL
 def shared_email_accounts(customers: DataFrame) -> DataFrame:
     """Accounts whose e-mail address (trimmed, lower-cased) is held by two or more accounts.
 
-    Counts per address come from a partial aggregate and are joined back, so
-    an address shared by very many accounts never forms one large group.
+    Counts per address come from a partial aggregate and are joined back
+    with a salted lookup, so an address shared by very many accounts never
+    forms one large group or one hot join key.
     """
     keyed = (customers.select(F.col("id").alias("customer_id"),
                               normalised_key("email").alias("email_key"))
              .where(F.col("email_key").isNotNull() & (F.col("email_key") != "")))
     shared = (keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("accounts"))
               .where(F.col("accounts") >= 2))
-    return keyed.join(shared, "email_key", "inner").select("customer_id", "email_key", "accounts")
+    return (lookup_join(keyed, shared, "email_key", how="inner")
+            .select("customer_id", "email_key", "accounts"))
 
 
 SHARED_EMAIL_ACCOUNTS_SQL = r"""
