@@ -177,3 +177,27 @@ def test_lookup_join_equals_plain_join(spark):
         got = sorted(lookup_join(facts, dim, "k", how, max_hot_keys=10).collect(), key=str)
         want = sorted(facts.join(dim, "k", how).collect(), key=str)
         assert got == want
+
+
+def test_lookup_join_spreads_a_hot_key_over_tasks(spark):
+    # A third of the made-up fact rows share key 0; the rest spread over 500 keys.
+    facts = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 500 + 1).alias("k"),
+        F.col("id").alias("v"))
+    dim = spark.range(501).select(F.col("id").alias("k"), (F.col("id") * 10).alias("d"))
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")  # force the shuffle join a large table would get
+        joined = lookup_join(facts, dim, "k", how="inner", max_hot_keys=10, salt_buckets=8)
+        tasks = (joined.where(F.col("k") == 0)
+                 .select(F.spark_partition_id().alias("task")).distinct().count())
+        assert joined.count() == 3000
+        assert tasks > 1
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
