@@ -185,11 +185,15 @@ def test_lookup_join_spreads_a_hot_key_over_tasks(spark):
         F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 500 + 1).alias("k"),
         F.col("id").alias("v"))
     dim = spark.range(501).select(F.col("id").alias("k"), (F.col("id") * 10).alias("d"))
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    saved = {k: spark.conf.get(k) for k in keys}
+    # Force the shuffle join a large table would get, and keep tiny shuffle
+    # partitions from being coalesced into one.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
     try:
-        for k in keys:
-            spark.conf.set(k, "-1")  # force the shuffle join a large table would get
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         joined = lookup_join(facts, dim, "k", how="inner", max_hot_keys=10, salt_buckets=8)
         tasks = (joined.where(F.col("k") == 0)
                  .select(F.spark_partition_id().alias("task")).distinct().count())
