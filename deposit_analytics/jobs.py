@@ -28,13 +28,24 @@ from deposit_analytics.sources.tables import read_table, read_tables, table_path
 from deposit_analytics.streaming import ledger_streams
 
 
+# Session setting naming the shared folder for published datasets; when it is
+# unset they go under the checkpoint folder.
+OUTPUT_ROOT_CONF = "spark.depositAnalytics.outputRoot"
+
+
 def output_root(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """Stable folder for a job's published output, under the shared checkpoint root.
+    """Stable folder for a job's published output.
 
-    Keyed by the input folder so outputs of different inputs never mix, and
-    stable across reruns so a rerun replaces (or resumes) the same dataset.
+    Under ``spark.depositAnalytics.outputRoot`` when set, else under the
+    shared checkpoint folder. Keyed by the input folder so outputs of
+    different inputs never mix, and stable across reruns so a rerun replaces
+    (or resumes) the same dataset.
     """
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    base = spark.conf.get(OUTPUT_ROOT_CONF, None)
+    if base:
+        checkpoint_root(spark)
+        return f"{base.rstrip('/')}/{name}-{digest}"
     return f"{checkpoint_root(spark)}/deposit-analytics-datasets/{name}-{digest}"
 
 
