@@ -46,7 +46,7 @@ def output_root(spark: SparkSession, name: str, tables_dir: str) -> str:
     if base:
         checkpoint_root(spark)
         return f"{base.rstrip('/')}/{name}-{digest}"
-    return f"{checkpoint_root(spark)}/deposit-analytics-datasets/{name}-{digest}"
+    return f"{checkpoint_root(spark)}/deposit-analytics-published/{name}-{digest}"
 
 
 # Reports.

@@ -10,7 +10,10 @@ readers never see a half-written batch.
 
 Rows carry their new state (an aggregate maintained by Spark's state store,
 or a recomputed status), so applying a change twice is harmless: it sets,
-never adds.
+never adds. A replayed micro-batch whose version is already committed is
+skipped, so a committed version folder is never rewritten while readers may
+use it. The number of buckets is recorded when the table is created and
+reused by every later writer, so keys never move between buckets.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 KEEP = "_keep"
 
@@ -29,17 +33,46 @@ class KeyedTable:
     """Versioned, bucketed table keyed by ``keys`` under ``root``."""
 
     def __init__(self, root: str, keys: Sequence[str], columns: Sequence[str],
-                 buckets: int = 16):
+                 buckets: int | None = None):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.columns = list(columns)
-        self.buckets = buckets
+        self.requested_buckets = buckets
+        self.buckets: int | None = None
+
+    def _layout(self, spark: SparkSession) -> int:
+        """Bucket count of the table: as recorded, or chosen now and recorded.
+
+        New tables default to one bucket per core of the cluster.
+        """
+        if self.buckets is None:
+            try:
+                recorded = spark.read.schema("buckets int").json(f"{self.root}/_layout").first()
+            except AnalysisException:
+                recorded = None
+            if recorded is not None:
+                self.buckets = recorded["buckets"]
+            else:
+                self.buckets = self.requested_buckets or spark.sparkContext.defaultParallelism
+                spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1) \
+                    .write.mode("overwrite").json(f"{self.root}/_layout")
+        return self.buckets
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
-    def _current_paths(self, spark: SparkSession, before: int | None = None) -> list[str]:
-        """Folder of the newest committed version of each bucket (older than ``before``).
+    def is_committed(self, spark: SparkSession, version: int) -> bool:
+        try:
+            log = (spark.read.schema("version long, bucket int")
+                   .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
+            return not log.where(F.col("version") == version).isEmpty()
+        except AnalysisException:
+            return False
+
+    def _current_versions(self, spark: SparkSession,
+                          before: int | None = None) -> dict[int, list[int]]:
+        """Newest committed version (older than ``before``) of each bucket,
+        as ``{version: [buckets]}``.
 
         The commit log is reduced per bucket by Spark, so at most one row per
         bucket reaches the driver however many micro-batches have run.
@@ -51,21 +84,29 @@ class KeyedTable:
                 log = log.where(F.col("version") < before)
             latest = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
         except AnalysisException:
-            return []
-        return [f"{self.root}/v={row['version']}/bucket={row['bucket']}"
-                for row in sorted(latest, key=lambda r: r["bucket"])]
-
-    def _read(self, spark: SparkSession, paths: list[str], schema) -> DataFrame:
-        if not paths:
+            return {}
+        versions: dict[int, list[int]] = {}
+        for row in latest:
+            versions.setdefault(row["version"], []).append(row["bucket"])
+        return versions
+
+    def _read(self, spark: SparkSession, versions: dict[int, list[int]], schema) -> DataFrame:
+        """Rows of the given buckets of the given versions. A bucket whose
+        keys were all deleted has no folder and simply contributes no rows."""
+        with_bucket = StructType([*schema.fields, StructField("bucket", IntegerType())])
+        parts = [spark.read.schema(with_bucket).parquet(f"{self.root}/v={version}")
+                 .where(F.col("bucket").isin(sorted(buckets)))
+                 for version, buckets in sorted(versions.items())]
+        if not parts:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
+        return reduce(DataFrame.unionByName, parts).select(*schema.fieldNames())
 
     def has_versions(self, spark: SparkSession, before: int | None = None) -> bool:
-        return bool(self._current_paths(spark, before))
+        return bool(self._current_versions(spark, before))
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """The current table (newest committed version of every bucket)."""
-        return self._read(spark, self._current_paths(spark), schema).select(*self.columns)
+        return self._read(spark, self._current_versions(spark), schema).select(*self.columns)
 
     def apply(self, changes: DataFrame, version: int, seed: DataFrame | None = None) -> None:
         """Replace the rows of the keys in ``changes`` and commit as ``version``.
@@ -75,19 +116,23 @@ class KeyedTable:
         table's initial content when no earlier version exists.
         """
         spark = changes.sparkSession
+        self._layout(spark)
+        if self.is_committed(spark, version):
+            return
         if KEEP not in changes.columns:
             changes = changes.withColumn(KEEP, F.lit(True))
         # The micro-batch is read several times below; keep it rather than recompute.
         changes = changes.withColumn("bucket", self._bucket()).persist()
         schema = changes.select(*self.columns).schema
-        if self.has_versions(spark, before=version):
-            base = self._read(spark, self._current_paths(spark, before=version), schema)
+        earlier = self._current_versions(spark, before=version)
+        if earlier:
+            base = self._read(spark, earlier, schema)
         else:
             base = seed.select(*self.columns) if seed is not None else \
                 spark.createDataFrame([], schema)
         base = base.withColumn("bucket", self._bucket())
         touched = {row[0] for row in changes.select("bucket").distinct().collect()}
-        if seed is not None and not self.has_versions(spark, before=version):
+        if seed is not None and not earlier:
             touched |= {row[0] for row in base.select("bucket").distinct().collect()}
         if not touched:
             changes.unpersist()
@@ -98,8 +143,10 @@ class KeyedTable:
                 .join(changes.alias("new"), same_key, "left_anti"))
         fresh = changes.where(F.col(KEEP)).select(*self.columns, "bucket")
         out = kept.select(*self.columns, "bucket").unionByName(fresh)
-        (out.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.root}/v={version}"))
+        # Range partitioning on (bucket, key) lets several tasks write one
+        # large bucket, each a sorted slice of it.
+        (out.repartitionByRange("bucket", *self.keys).write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{self.root}/v={version}"))
         marker = spark.createDataFrame([(version, b) for b in sorted(touched)],
                                        "version long, bucket int")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version:020d}")

@@ -93,7 +93,7 @@ def stream_ledger_ingest(stream: DataFrame, target: str, checkpoint: str,
 
 
 def streaming_deposit_totals(stream: DataFrame, table_root: str, checkpoint: str,
-                             available_now: bool = True, buckets: int = 16,
+                             available_now: bool = True, buckets: int | None = None,
                              state_partitions: int | None = None) -> DataFrame:
     """Maintain each payer's inflow total (naira) as ledger records stream in."""
     table = KeyedTable(table_root, ["owner_id"], ["owner_id", "total_deposits"], buckets)
@@ -114,7 +114,7 @@ def streaming_deposit_totals(stream: DataFrame, table_root: str, checkpoint: str
 
 
 def streaming_monthly_activity(stream: DataFrame, table_root: str, checkpoint: str,
-                               available_now: bool = True, buckets: int = 16,
+                               available_now: bool = True, buckets: int | None = None,
                                state_partitions: int | None = None) -> DataFrame:
     """Maintain transaction counts per payer and calendar month as records stream in.
 
@@ -142,7 +142,7 @@ def streaming_monthly_activity(stream: DataFrame, table_root: str, checkpoint: s
 def streaming_dormancy_alerts(stream: DataFrame, plans: DataFrame, table_root: str,
                               checkpoint: str, as_of: dt.date | str | None = None,
                               idle_days: int = 365, available_now: bool = True,
-                              buckets: int = 16,
+                              buckets: int | None = None,
                               state_partitions: int | None = None) -> DataFrame:
     """Maintain the dormant live plans as inflows stream in.
 

@@ -83,3 +83,23 @@ def test_streams_survive_restart(spark, arriving):
         columns, rows = run_sql(folder, sql)
         assert_same_rows(results[name], rows, columns)
         assert_same_rows(again[name], rows, columns)
+
+
+def test_keyed_table_replays_and_keeps_its_layout(spark):
+    from deposit_analytics.streaming.keyed_table import KEEP, KeyedTable
+
+    root = tempfile.mkdtemp(prefix="deposit-analytics-keyed-")
+    schema = "k long, v long"
+    table = KeyedTable(root, ["k"], ["k", "v"], buckets=4)
+    table.apply(spark.createDataFrame([(1, 10), (2, 20), (None, 5)], schema), 0)
+    # Version 1 sets key 1, deletes key 2 and leaves the NULL key alone.
+    changes = spark.createDataFrame([(1, 11, True), (2, 0, False)], f"{schema}, {KEEP} boolean")
+    table.apply(changes, 1)
+    # A replay of version 1 with different content must not rewrite it.
+    table.apply(spark.createDataFrame([(1, 99)], schema), 1)
+    reopened = KeyedTable(root, ["k"], ["k", "v"], buckets=32)
+    reopened.apply(spark.createDataFrame([(3, 30)], schema), 2)
+    assert reopened.buckets == 4
+    rows = sorted(reopened.read(spark, spark.createDataFrame([], schema).schema).collect(),
+                  key=lambda r: (r.k is None, r.k))
+    assert [(r.k, r.v) for r in rows] == [(1, 11), (3, 30), (None, 5)]
