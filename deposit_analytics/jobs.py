@@ -134,6 +134,12 @@ def plan_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dormancy.plan_reactivations(t.plans, t.ledger)
 
 
+def customer_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers paying in again after more than a year without any inflow."""
+    t = read_tables(spark, tables_dir)
+    return dormancy.customer_reactivations(t.customers, t.ledger)
+
+
 def plan_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plan: inflow count and total, first and last inflow times."""
     t = read_tables(spark, tables_dir)

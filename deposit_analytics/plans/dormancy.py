@@ -224,3 +224,45 @@ SELECT m.month_end, coalesce(c.live_plans, 0) AS live_plans,
 FROM months m LEFT JOIN counts c USING (month_end)
 ORDER BY m.month_end
 """
+
+
+def customer_reactivations(customers: DataFrame, ledger: DataFrame,
+                           idle_days: int = 365) -> DataFrame:
+    """Customers paying in again after more than ``idle_days`` without any inflow.
+
+    One row per customer and inflow date (ledger rows they paid, positive
+    amount, known date) whose previous inflow date is more than ``idle_days``
+    earlier: ``customer_id, reactivated_on, previous_inflow_on, gap_days``.
+    A customer's first inflow is never a reactivation. Rows are reduced to
+    distinct (payer, day) pairs first, so a window partition holds at most
+    one row per day of a customer's history.
+    """
+    days = (ledger.where(is_inflow() & F.col("transaction_date").isNotNull())
+            .select(F.col("owner_id").alias("customer_id"),
+                    F.col("transaction_date").cast("date").alias("reactivated_on"))
+            .distinct()
+            .join(customers.select(F.col("id").alias("customer_id")), "customer_id",
+                  "left_semi"))
+    previous = F.lag("reactivated_on").over(
+        Window.partitionBy("customer_id").orderBy("reactivated_on"))
+    gaps = (days.withColumn("previous_inflow_on", previous)
+            .withColumn("gap_days", days_between(F.col("previous_inflow_on"),
+                                                 F.col("reactivated_on"))))
+    return (gaps.where(F.col("gap_days") > idle_days)
+            .select("customer_id", "reactivated_on", "previous_inflow_on", "gap_days"))
+
+
+CUSTOMER_REACTIVATIONS_SQL = """
+WITH days AS (
+  SELECT DISTINCT owner_id AS customer_id, CAST(transaction_date AS DATE) AS d
+  FROM savings_savingsaccount
+  WHERE confirmed_amount > 0 AND transaction_date IS NOT NULL
+    AND owner_id IN (SELECT id FROM users_customuser)),
+gaps AS (
+  SELECT customer_id, d AS reactivated_on,
+         lag(d) OVER (PARTITION BY customer_id ORDER BY d) AS previous_inflow_on
+  FROM days)
+SELECT customer_id, reactivated_on, previous_inflow_on,
+       CAST(date_diff('day', previous_inflow_on, reactivated_on) AS BIGINT) AS gap_days
+FROM gaps WHERE date_diff('day', previous_inflow_on, reactivated_on) > 365
+"""

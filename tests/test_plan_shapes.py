@@ -20,6 +20,7 @@ REPORTS = [
     "plan_deposit_totals", "dormancy_trend", "monthly_active_savers", "ledger_rejects",
     "plan_rejects", "repeated_deliveries", "late_arrivals", "ledger_quality_summary",
     "status_amount_conflicts", "shared_email_accounts", "owner_activity", "third_party_deposits",
+    "customer_reactivations",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",

@@ -27,6 +27,8 @@ CASES = {
     "dormant_plans": (jobs.dormant_plans, dormancy.DORMANT_PLANS_SQL, True),
     "dormant_value_at_risk": (jobs.dormant_value_at_risk, dormancy.DORMANT_VALUE_AT_RISK_SQL, False),
     "plan_reactivations": (jobs.plan_reactivations, dormancy.PLAN_REACTIVATIONS_SQL, False),
+    "customer_reactivations": (jobs.customer_reactivations,
+                               dormancy.CUSTOMER_REACTIVATIONS_SQL, False),
     "dormancy_trend": (jobs.dormancy_trend, dormancy.DORMANCY_TREND_SQL, True),
     "customer_lifetime_value": (jobs.customer_lifetime_value,
                                 lifetime_value.CUSTOMER_LIFETIME_VALUE_SQL, True),
