@@ -22,11 +22,12 @@ from deposit_analytics.operators.plans import plan_kind
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_monthly_active_savers(ledger: DataFrame, relative_sd: float = 0.005) -> DataFrame:
+def approx_monthly_active_savers(ledger: DataFrame, relative_sd: float = 0.004) -> DataFrame:
     """``month, active_savers_est``: estimated distinct payers per calendar month.
 
-    ``relative_sd`` 0.005 keeps each estimate well inside a 2% relative error
-    (four standard deviations); the set of months is exact.
+    ``relative_sd`` 0.004 keeps each estimate inside a 2% relative error with
+    five standard deviations to spare (about 100 KB of sketch per month); the
+    set of months is exact.
     """
     return (ledger.where(F.col("transaction_date").isNotNull() & F.col("owner_id").isNotNull())
             .groupBy(month_start(F.col("transaction_date")).alias("month"))
