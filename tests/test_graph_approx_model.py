@@ -205,3 +205,29 @@ def test_lookup_join_spreads_a_hot_key_over_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_report_run_recovers_from_a_failed_attempt(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="deposit-analytics-reports-")
+    tables = read_tables(spark, folder)
+    day = dt.date(2025, 7, 1)
+    real_build = report_run.build_reports
+
+    def failing_build(snap, as_of):
+        reports = real_build(snap, as_of)
+        # The third report fails while it is being written (a made-up fault).
+        broken = reports["dormant_plans"].withColumn(
+            "plan_id", F.when(F.lit(True), F.raise_error(F.lit("injected failure")))
+            .otherwise(F.col("plan_id")))
+        return {**reports, "dormant_plans": broken}
+
+    monkeypatch.setattr(report_run, "build_reports", failing_build)
+    with pytest.raises(Exception, match="injected failure"):
+        report_run.report_run(spark, tables, out, day)
+    monkeypatch.setattr(report_run, "build_reports", real_build)
+    counts = {r.report: r.row_count for r in report_run.report_run(spark, tables, out, day).collect()}
+    _, rows = run_sql(folder, report_run.REPORT_RUN_SQL)
+    assert counts == {name: count for name, _, count in rows}
+    for name in report_run.REPORTS:
+        assert report_run.read_report(spark, out, name, day).count() == counts[name]
