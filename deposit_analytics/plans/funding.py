@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deposit_analytics.operators.graph import connected_components
 from deposit_analytics.operators.joins import lookup_join
+from deposit_analytics.session import checkpoint_root
 
 
 def funding_links(plans: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -15,11 +16,14 @@ def funding_links(plans: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The ledger is first reduced to distinct (payer, plan) pairs with a partial
     aggregate, so repeated payments and very active payers collapse before
-    the join with the plan table.
+    the join with the plan table. The pairs are checkpointed once: the
+    hot-plan count and the lookup both read them.
     """
+    checkpoint_root(ledger.sparkSession)
     paid = (ledger.where(F.col("owner_id").isNotNull() & F.col("plan_id").isNotNull())
             .select(F.col("owner_id").alias("payer"), "plan_id")
-            .distinct())
+            .distinct()
+            .checkpoint())
     owners = (plans.where(F.col("owner_id").isNotNull())
               .select(F.col("id").alias("plan_id"), F.col("owner_id").alias("owner")))
     return (lookup_join(paid, owners, "plan_id", how="inner")
