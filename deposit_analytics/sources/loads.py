@@ -1,9 +1,9 @@
 """Validated loads of the three exports into conformed, published datasets.
 
 Each load checks the export against its declared schema (a missing column or
-a different type fails it), checks its keys with one aggregate over the key
-column, and only then writes. Failing loads write nothing, and a successful
-load replaces the published dataset atomically (see :mod:`publish`).
+a different type fails it) and checks its keys with one aggregate over the
+key column. A failing load publishes nothing, and a successful load replaces
+the published dataset atomically (see :mod:`publish`).
 """
 
 from __future__ import annotations
@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deposit_analytics.functions.text import display_name
-from deposit_analytics.sources.publish import publish, read_published
+from deposit_analytics.sources.publish import (
+    mark_published,
+    publish,
+    read_published,
+    write_version,
+)
 from deposit_analytics.sources.schemas import (
     CUSTOMER_SCHEMA,
     LEDGER_COLUMNS,
@@ -92,42 +97,31 @@ def load_plans(spark: SparkSession, source: str, target_root: str) -> DataFrame:
     return read_published(spark, target_root)
 
 
-def _copies_differ(columns: list[str]) -> list[Column]:
-    """Per-id aggregates that are true when copies of an id disagree on a column."""
-    checks = []
-    for name in columns:
-        col = F.col(name)
-        checks.append(F.min(col) != F.max(col))
-        checks.append((F.count(col) != 0) & (F.count(col) != F.count(F.lit(1))))
-    return checks
-
-
 def load_ledger(spark: SparkSession, source: str, target_root: str) -> DataFrame:
     """Validate the ledger export, keep one record per id and publish it
     partitioned by transaction year and month (NULL dates in their own partition).
 
     Copies of an id must agree in every column, or the load fails. Nothing
-    else is removed. Range partitioning on (year, month, id) sizes files
-    evenly and keeps each task to a few neighbouring months.
+    else is removed. The check costs no extra pass over the full rows:
+    ``distinct`` keeps one row per set of identical copies, so if copies of an
+    id differ, the id survives twice. The distinct rows are written once to a
+    new, unpublished version; the check then reads only its id column, and
+    the version is published only if every id occurs once. Range
+    partitioning on (year, month, id) sizes files evenly and keeps each task
+    to a few neighbouring months.
     """
     raw = spark.read.parquet(source)
     check_schema(raw, LEDGER_SCHEMA, "savings_savingsaccount")
-    others = [c for c in LEDGER_COLUMNS if c != "id"]
-    grouped = raw.select(*LEDGER_COLUMNS).groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[check.alias(f"differs_{i}") for i, check in enumerate(_copies_differ(others))])
-    differs = F.col("id").isNull()
-    for i in range(2 * len(others)):
-        differs = differs | F.coalesce(F.col(f"differs_{i}"), F.lit(False))
-    bad = grouped.where(differs).limit(1).collect()
-    if bad:
-        raise LoadError(f"savings_savingsaccount: copies of id {bad[0]['id']} differ "
-                        f"(or the id is NULL)")
-    deduped = (raw.select(*LEDGER_COLUMNS).dropDuplicates(["id"])
+    deduped = (raw.select(*LEDGER_COLUMNS).distinct()
                .withColumn("txn_year", F.year("transaction_date"))
                .withColumn("txn_month", F.month("transaction_date"))
                .repartitionByRange("txn_year", "txn_month", "id"))
-    publish(deduped, target_root, partition_by=["txn_year", "txn_month"])
+    staged = write_version(deduped, target_root, partition_by=["txn_year", "txn_month"])
+    bad = _first_bad_key(spark.read.parquet(staged).select("id"), "id")
+    if bad:
+        raise LoadError(f"savings_savingsaccount: copies of id {bad[0]['id']} differ "
+                        f"(or the id is NULL); the staged version {staged} was not published")
+    mark_published(spark, staged)
     return read_published(spark, target_root).select(*LEDGER_COLUMNS)
 
 

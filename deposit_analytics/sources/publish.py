@@ -26,20 +26,33 @@ def new_version() -> str:
     return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version under ``root`` and mark it current.
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new, not yet published version under ``root``.
 
-    Returns the version folder.
+    Returns the version folder. Readers ignore it until :func:`mark_published`.
     """
-    root = root.rstrip("/")
-    version = new_version()
-    path = f"{root}/{version}"
+    path = f"{root.rstrip('/')}/{new_version()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    marker = df.sparkSession.createDataFrame([(version,)], "version string")
+    return path
+
+
+def mark_published(spark: SparkSession, path: str) -> None:
+    """Make the version folder ``path`` the current one of its dataset."""
+    root, version = path.rstrip("/").rsplit("/", 1)
+    marker = spark.createDataFrame([(version,)], "version string")
     marker.coalesce(1).write.mode("errorifexists").json(f"{root}/{_MARKERS}/{version}")
+
+
+def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version under ``root`` and mark it current.
+
+    Returns the version folder.
+    """
+    path = write_version(df, root, partition_by)
+    mark_published(df.sparkSession, path)
     return path
 
 
