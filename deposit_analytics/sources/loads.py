@@ -30,7 +30,7 @@ PLAN_FLAGS = ("is_regular_savings", "is_a_fund", "is_archived", "is_deleted")
 
 
 class LoadError(ValueError):
-    """The export does not match its declared schema or keys; nothing was written."""
+    """The export does not match its declared schema or keys; nothing was published."""
 
 
 def check_schema(df: DataFrame, declared: StructType, table: str) -> None:
