@@ -8,15 +8,18 @@ key's rows to one task. :func:`lookup_join` salts the hot keys instead:
 1. Find the hot keys: those holding at least ``1 / max_hot_keys`` of the
    rows, so there are at most ``max_hot_keys`` of them. This is a count and
    a partially aggregated per-key count over the key column alone.
-2. Tag fact rows of hot keys with a salt in ``[0, salt_buckets)`` taken from
-   a hash of the row (deterministic, so a retried task salts the same way);
-   other rows get salt 0.
-3. Replicate the dimension rows of hot keys once per salt (at most
-   ``max_hot_keys * salt_buckets`` extra rows) and join on (key, salt).
+2. Give each hot key as many salts as its share of the rows calls for: with
+   ``N`` rows and ``P`` cores a task should get about ``N / P`` rows, so a
+   key with ``c`` rows gets ``ceil(c * P / N)`` salts (at most
+   ``salt_buckets``). Its fact rows take a salt from a hash of the row
+   (deterministic, so a retried task salts the same way); other rows get 0.
+3. Replicate the dimension row of each hot key once per salt and join on
+   (key, salt). The replicated rows number about ``P + max_hot_keys`` at
+   most, whatever the data size.
 
 One scan and one shuffle of the facts, and a hot key's rows are spread over
-``salt_buckets`` tasks. The only broadcast is the hot-key list, bounded by
-``max_hot_keys`` rows by construction.
+tasks in proportion to its size. The only broadcast is the hot-key list,
+bounded by ``max_hot_keys`` rows by construction.
 """
 
 from __future__ import annotations
@@ -25,14 +28,15 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 _SALT = "_salt"
-_HOT = "_hot"
+_SALTS = "_salts"
 
 
-def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = 1000) -> list:
-    """Keys holding at least ``1 / max_hot_keys`` of the rows of ``facts``.
+def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = 1000) -> tuple[int, list]:
+    """Row count of ``facts`` and its keys holding at least ``1 / max_hot_keys``
+    of the rows, as ``(total, [(key, rows), ...])``.
 
     Two small jobs over the key column alone: a row count, and a per-key
     count collapsed by partial aggregation of which only the hot keys (at
@@ -44,39 +48,42 @@ def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = 1000) -> list:
     threshold = max(2, math.ceil(total / max_hot_keys))
     rows = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("rows") >= threshold).collect())
-    return [row[0] for row in rows]
+    return total, [(row[0], row[1]) for row in rows]
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
                 max_hot_keys: int = 1000, salt_buckets: int | None = None,
                 counts_from: DataFrame | None = None) -> DataFrame:
     """``facts.join(dim, key, how)`` for a ``dim`` with one row per ``key``,
-    with hot keys salted across ``salt_buckets`` tasks.
+    with each hot key salted over tasks in proportion to its share of rows.
 
-    ``how`` is 'left' or 'inner'. ``salt_buckets`` defaults to the cluster's
-    default parallelism. ``counts_from`` may name a cheaper DataFrame with
-    the same key distribution to find hot keys in (for example the raw ledger
-    instead of its deduplicated transactions).
+    ``how`` is 'left' or 'inner'. ``salt_buckets`` caps the salts of one key
+    (default: the cluster's default parallelism). ``counts_from`` may name a
+    cheaper DataFrame with the same key distribution to find hot keys in (for
+    example the raw ledger instead of its deduplicated transactions).
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner' joins")
-    hot = hot_keys(counts_from if counts_from is not None else facts, key, max_hot_keys)
+    total, hot = hot_keys(counts_from if counts_from is not None else facts, key,
+                          max_hot_keys)
     if not hot:
         return facts.join(dim, key, how)
     spark = facts.sparkSession
-    buckets = salt_buckets or spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    cap = salt_buckets or cores
+    salted = [(k, max(1, min(cap, math.ceil(rows * cores / total)))) for k, rows in hot]
     schema = StructType([StructField(key, facts.schema[key].dataType),
-                         StructField(_HOT, BooleanType())])
+                         StructField(_SALTS, LongType())])
     # At most max_hot_keys rows: safe to broadcast.
-    hot_list = F.broadcast(spark.createDataFrame([(k, True) for k in hot], schema))
+    hot_list = F.broadcast(spark.createDataFrame(salted, schema))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (facts.join(hot_list, key, "left")
-                    .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(buckets)))
-                                .otherwise(F.lit(0).cast("long")))
-                    .drop(_HOT))
-    salts = (F.when(F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
-             .otherwise(F.array(F.lit(0).cast("long"))))
+                    .withColumn(_SALT, F.coalesce(F.pmod(row_hash, F.col(_SALTS)),
+                                                  F.lit(0).cast("long")))
+                    .drop(_SALTS))
+    salts = F.sequence(F.lit(0).cast("long"),
+                       F.coalesce(F.col(_SALTS), F.lit(1).cast("long")) - 1)
     salted_dim = (dim.join(hot_list, key, "left")
                   .withColumn(_SALT, F.explode(salts))
-                  .drop(_HOT))
+                  .drop(_SALTS))
     return salted_facts.join(salted_dim, [key, _SALT], how).drop(_SALT)

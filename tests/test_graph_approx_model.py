@@ -172,7 +172,7 @@ def test_lookup_join_equals_plain_join(spark):
                                                                  (None, 103)],
                                   "k long, v long")
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, d string")
-    assert hot_keys(facts, "k", max_hot_keys=10) == [1]
+    assert hot_keys(facts, "k", max_hot_keys=10) == (53, [(1, 50)])
     for how in ("left", "inner"):
         got = sorted(lookup_join(facts, dim, "k", how, max_hot_keys=10).collect(), key=str)
         want = sorted(facts.join(dim, "k", how).collect(), key=str)
