@@ -6,8 +6,8 @@ tenth of it; a third is possible), a plain shuffle join sends all of that
 key's rows to one task. :func:`lookup_join` salts the hot keys instead:
 
 1. Find the hot keys: those holding at least ``1 / max_hot_keys`` of the
-   rows, so there are at most ``max_hot_keys`` of them. This is a count and
-   a partially aggregated per-key count over the key column alone.
+   rows, so there are at most ``max_hot_keys`` of them. This is one
+   partially aggregated per-key count over the key column alone.
 2. Give each hot key as many salts as its share of the rows calls for: with
    ``N`` rows and ``P`` cores a task should get about ``N / P`` rows, so a
    key with ``c`` rows gets ``ceil(c * P / N)`` salts (at most
@@ -38,17 +38,26 @@ def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = 1000) -> tuple[int,
     """Row count of ``facts`` and its keys holding at least ``1 / max_hot_keys``
     of the rows, as ``(total, [(key, rows), ...])``.
 
-    Two small jobs over the key column alone: a row count, and a per-key
-    count collapsed by partial aggregation of which only the hot keys (at
-    most ``max_hot_keys``) reach the driver. NULL keys are never hot, since
-    they match nothing.
+    One scan of the key column and one partially aggregated count per key.
+    A hot key holds at least ``total / max_hot_keys`` rows, so there are at
+    most ``max_hot_keys`` of them and all are among the ``max_hot_keys``
+    largest counts: the plan returns those (a bounded top-k) together with
+    the sum of all counts, both from the same per-key aggregate, and at most
+    ``max_hot_keys + 1`` rows reach the driver. NULL keys are never hot,
+    since they match nothing.
     """
-    keyed = facts.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
+    counts = (facts.select(key).where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
+    largest = (counts.orderBy(F.desc("rows")).limit(max_hot_keys)
+               .select(F.lit(False).alias("is_total"), key, "rows"))
+    total_row = counts.agg(F.sum("rows").alias("rows")).select(
+        F.lit(True).alias("is_total"), F.lit(None).cast(facts.schema[key].dataType).alias(key),
+        F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows"))
+    rows = largest.unionByName(total_row).collect()
+    total = next(row["rows"] for row in rows if row["is_total"])
     threshold = max(2, math.ceil(total / max_hot_keys))
-    rows = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") >= threshold).collect())
-    return total, [(row[0], row[1]) for row in rows]
+    return total, [(row[key], row["rows"]) for row in rows
+                   if not row["is_total"] and row["rows"] >= threshold]
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
