@@ -8,6 +8,8 @@ import math
 import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -179,6 +181,35 @@ def test_lookup_join_equals_plain_join(spark):
         assert got == want
 
 
+def _hot_keys_by_hand(keys, max_hot_keys):
+    counts = {}
+    for k in keys:
+        if k is not None:
+            counts[k] = counts.get(k, 0) + 1
+    total = sum(counts.values())
+    threshold = max(2, math.ceil(total / max_hot_keys))
+    return total, sorted((k, c) for k, c in counts.items() if c >= threshold)
+
+
+def test_hot_keys_keeps_every_key_on_the_threshold(spark):
+    # Four keys with exactly a quarter of the rows each, then three on the
+    # threshold among many single-row keys: all of them are hot.
+    cases = [[k for k in range(4) for _ in range(10)],
+             [k for k in range(3) for _ in range(10)] + list(range(100, 110)) + [None] * 5]
+    for keys in cases:
+        facts = spark.createDataFrame([(k,) for k in keys], "k long")
+        total, hot = hot_keys(facts, "k", max_hot_keys=4)
+        assert (total, sorted(hot)) == _hot_keys_by_hand(keys, 4)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 12)), max_size=60), st.integers(1, 6))
+def test_hot_keys_matches_counting_by_hand(spark, keys, max_hot_keys):
+    facts = spark.createDataFrame([(k,) for k in keys], "k long")
+    total, hot = hot_keys(facts, "k", max_hot_keys=max_hot_keys)
+    assert (total, sorted(hot)) == _hot_keys_by_hand(keys, max_hot_keys)
+
+
 def test_lookup_join_spreads_a_hot_key_over_tasks(spark):
     # A third of the made-up fact rows share key 0; the rest spread over 500 keys.
     facts = spark.range(3000).select(
