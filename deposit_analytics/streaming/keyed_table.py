@@ -90,6 +90,26 @@ class KeyedTable:
             versions.setdefault(row["version"], []).append(row["bucket"])
         return versions
 
+    def _log_state(self, spark: SparkSession, version: int) -> tuple[bool, dict[int, list[int]]]:
+        """Whether ``version`` is committed, and the newest committed version
+        before it of each bucket (as in :meth:`_current_versions`), from one
+        read of the commit log reduced per bucket."""
+        try:
+            log = (spark.read.schema("version long, bucket int")
+                   .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
+            latest = (log.groupBy("bucket")
+                      .agg(F.max(F.when(F.col("version") < version, F.col("version")))
+                           .alias("version"),
+                           F.max(F.col("version") == version).alias("this"))
+                      .collect())
+        except AnalysisException:
+            return False, {}
+        versions: dict[int, list[int]] = {}
+        for row in latest:
+            if row["version"] is not None:
+                versions.setdefault(row["version"], []).append(row["bucket"])
+        return any(row["this"] for row in latest), versions
+
     def _read(self, spark: SparkSession, versions: dict[int, list[int]], schema) -> DataFrame:
         """Rows of the given buckets of the given versions. A bucket whose
         keys were all deleted has no folder and simply contributes no rows."""
@@ -117,14 +137,14 @@ class KeyedTable:
         """
         spark = changes.sparkSession
         self._layout(spark)
-        if self.is_committed(spark, version):
+        committed, earlier = self._log_state(spark, version)
+        if committed:
             return
         if KEEP not in changes.columns:
             changes = changes.withColumn(KEEP, F.lit(True))
         # The micro-batch is read several times below; keep it rather than recompute.
         changes = changes.withColumn("bucket", self._bucket()).persist()
         schema = changes.select(*self.columns).schema
-        earlier = self._current_versions(spark, before=version)
         if earlier:
             base = self._read(spark, earlier, schema)
         else:
