@@ -34,17 +34,12 @@ _SALT = "_salt"
 _SALTS = "_salts"
 
 
-def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = 1000) -> tuple[int, list]:
-    """Row count of ``facts`` and its keys holding at least ``1 / max_hot_keys``
-    of the rows, as ``(total, [(key, rows), ...])``.
+def key_count_summary(facts: DataFrame, key: str, max_hot_keys: int = 1000) -> DataFrame:
+    """``is_total, <key>, rows``: the ``max_hot_keys`` keys with the most rows,
+    plus one row (``is_total`` true) holding the count of all non-NULL keys.
 
-    One scan of the key column and one partially aggregated count per key.
-    A hot key holds at least ``total / max_hot_keys`` rows, so there are at
-    most ``max_hot_keys`` of them and all are among the ``max_hot_keys``
-    largest counts: the plan returns those (a bounded top-k) together with
-    the sum of all counts, both from the same per-key aggregate, and at most
-    ``max_hot_keys + 1`` rows reach the driver. NULL keys are never hot,
-    since they match nothing.
+    Both parts come from one partially aggregated count per key, so the
+    key column is scanned and shuffled once.
     """
     counts = (facts.select(key).where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
@@ -53,7 +48,19 @@ def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = 1000) -> tuple[int,
     total_row = counts.agg(F.sum("rows").alias("rows")).select(
         F.lit(True).alias("is_total"), F.lit(None).cast(facts.schema[key].dataType).alias(key),
         F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows"))
-    rows = largest.unionByName(total_row).collect()
+    return largest.unionByName(total_row)
+
+
+def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = 1000) -> tuple[int, list]:
+    """Row count of ``facts`` and its keys holding at least ``1 / max_hot_keys``
+    of the rows, as ``(total, [(key, rows), ...])``.
+
+    A hot key holds at least ``total / max_hot_keys`` rows, so there are at
+    most ``max_hot_keys`` of them and all are among the ``max_hot_keys``
+    largest counts of :func:`key_count_summary`; at most ``max_hot_keys + 1``
+    rows reach the driver. NULL keys are never hot, since they match nothing.
+    """
+    rows = key_count_summary(facts, key, max_hot_keys).collect()
     total = next(row["rows"] for row in rows if row["is_total"])
     threshold = max(2, math.ceil(total / max_hot_keys))
     return total, [(row[key], row["rows"]) for row in rows

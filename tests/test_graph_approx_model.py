@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from deposit_analytics.operators.graph import connected_components
-from deposit_analytics.operators.joins import hot_keys, lookup_join
+from deposit_analytics.operators.joins import hot_keys, key_count_summary, lookup_join
 from deposit_analytics.plans import approximate, funding, report_run, risk
 from deposit_analytics.plans.lifetime_value import CUSTOMER_LIFETIME_VALUE_SQL
 from deposit_analytics.sources.tables import read_tables
@@ -210,6 +210,16 @@ def test_hot_keys_matches_counting_by_hand(spark, keys, max_hot_keys):
     assert (total, sorted(hot)) == _hot_keys_by_hand(keys, max_hot_keys)
 
 
+def test_key_counts_are_shuffled_once(spark, capsys):
+    ledger = read_tables(spark, data_dir("sf0.01")).ledger
+    summary = key_count_summary(ledger, "owner_id")
+    summary.collect()
+    summary.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan
+    assert "ReusedExchange" in plan
+
+
 def test_lookup_join_spreads_a_hot_key_over_tasks(spark):
     # A third of the made-up fact rows share key 0; the rest spread over 500 keys.
     facts = spark.range(3000).select(
