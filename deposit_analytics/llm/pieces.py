@@ -109,17 +109,22 @@ class Segmenter:
         """The ``count`` best pairs of score and piece ids, best first, and the
         score of the next one (minus infinity if there is none)."""
         best, incoming = self._lattice(word)
-        # States are (minus the best total through here, tie-breaker, position,
+        # States are (minus the best total through here, position, tie-breaker,
         # score from here to the end, linked pieces from here to the end).
+        # No position matters more often than there are results to find, which
+        # keeps texts of one repeated character, full of ties, cheap.
         found: list[tuple[float, tuple]] = []
-        queue, order, push = [(-best[-1], 0, len(word), 0.0, None)], 0, heapq.heappush
+        queue, order, push = [(-best[-1], len(word), 0, 0.0, None)], 0, heapq.heappush
+        visits = [0] * len(best)
         while queue and len(found) < count:
-            _, _, at, after, path = heapq.heappop(queue)
+            _, at, _, after, path = heapq.heappop(queue)
             if at:
-                for start, score, ids in incoming[at]:
-                    order += 1
-                    score += after
-                    push(queue, (-best[start] - score, order, start, score, (ids, path)))
+                visits[at] += 1
+                if visits[at] <= count + 1:
+                    for start, score, ids in incoming[at]:
+                        order += 1
+                        score += after
+                        push(queue, (-best[start] - score, start, order, score, (ids, path)))
                 continue
             pieces: list[int] = []
             while path:
