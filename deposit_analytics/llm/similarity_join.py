@@ -41,6 +41,8 @@ SIGNATURE = 64
 RUNS = 3
 BRANCHES = 2
 BUCKET_SIZE = 200
+#: Sets of a family that are compared as one part; every two parts meet in a task.
+FAMILY_PART = 500
 #: A bucket is a family of near copies if it holds this share of its parent.
 FAMILY_SHARE = 0.5
 
@@ -216,7 +218,7 @@ def _links(rows: list[tuple]) -> pa.RecordBatch:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY, words: int = WORDS, runs: int = RUNS,
-                    bucket_size: int = BUCKET_SIZE) -> DataFrame:
+                    bucket_size: int = BUCKET_SIZE, family_part: int = FAMILY_PART) -> DataFrame:
     """``<id>, class_id, n_links`` for every row of ``docs``.
 
     ``class_id`` is the smallest id among all documents connected by links,
@@ -236,9 +238,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text"))
     members = (sets.select("key", "first_id", "copies").join(own_buckets, "key")
                .join(texts, "first_id").drop("first_id"))
-    # A bucket of more than bucket_size sets has several parts; every two of them
-    # form a block.
-    count = F.ceil(F.col("size") / bucket_size).cast("long")
+    # Every two parts of a family form a block; other buckets are one part.
+    count = F.when(F.col("size") <= bucket_size, 1).otherwise(
+        F.ceil(F.col("size") / family_part)).cast("long")
     part = F.pmod(F.xxhash64("key"), F.col("parts"))
     blocks = (leaves.withColumn("parts", count).withColumn("part", part)
               .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
