@@ -316,7 +316,7 @@ def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_ledger_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the ledger into a published dataset one daily load batch at a time."""
+    """Merge the ledger into a published dataset by daily load batches, in day order."""
     return upsert.upsert_ledger_batches(read_table(spark, tables_dir, LEDGER),
                                         output_root(spark, "ledger-upserts", tables_dir))
 
@@ -324,7 +324,8 @@ def upsert_ledger_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streaming jobs: the ledger export is read as a file stream from its folder.
 
 def _ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger_streams.ledger_stream(spark, tables_dir, file_glob=f"{LEDGER}.parquet")
+    # The pattern matches the table as a single file and as a folder of part files.
+    return ledger_streams.ledger_stream(spark, f"{table_path(tables_dir, LEDGER)}*")
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -396,7 +397,7 @@ def approx_clv_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Model.
 
 def dormancy_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each live plan gets no inflow in the next year, learned from history."""
+    """Probability that each live plan goes dormant within the next year, learned from history."""
     t = read_tables(spark, tables_dir)
     return risk.dormancy_risk_scores(t.plans, t.ledger)
 

@@ -9,9 +9,9 @@ key's rows to one task. :func:`lookup_join` salts the hot keys instead:
    rows, so there are at most ``max_hot_keys`` of them. This is one
    partially aggregated per-key count over the key column alone.
 2. Give each hot key as many salts as its share of the rows calls for: with
-   ``N`` rows and ``P`` cores a task should get about ``N / P`` rows, so a
-   key with ``c`` rows gets ``ceil(c * P / N)`` salts (at most
-   ``salt_buckets``). Its fact rows take a salt from a hash of the row
+   ``N`` rows and ``P`` cores a task should get about ``N / P`` rows, and no
+   more than :data:`ROWS_PER_TASK`, so a key with ``c`` rows gets
+   ``ceil(c * P / N)`` salts or more. Its fact rows take a salt from a hash of the row
    (deterministic, so a retried task salts the same way); other rows get 0.
 3. Replicate the dimension row of each hot key once per salt and join on
    (key, salt). The replicated rows number about ``P + max_hot_keys`` at
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+ROWS_PER_TASK = 4_000_000
 _SALT = "_salt"
 _SALTS = "_salts"
 
@@ -73,8 +74,7 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
     """``facts.join(dim, key, how)`` for a ``dim`` with one row per ``key``,
     with each hot key salted over tasks in proportion to its share of rows.
 
-    ``how`` is 'left' or 'inner'. ``salt_buckets`` caps the salts of one key
-    (default: the cluster's default parallelism). ``counts_from`` may name a
+    ``how`` is 'left' or 'inner'. ``salt_buckets`` caps the salts of one key. ``counts_from`` may name a
     cheaper DataFrame with the same key distribution to find hot keys in (for
     example the raw ledger instead of its deduplicated transactions).
     """
@@ -82,19 +82,23 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
         raise ValueError("lookup_join supports 'left' and 'inner' joins")
     total, hot = hot_keys(counts_from if counts_from is not None else facts, key,
                           max_hot_keys)
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    # NULL keys match nothing, so in a left join they may go to any task.
+    no_match = F.when(F.col(key).isNull(), row_hash)
     if not hot:
-        return facts.join(dim, key, how)
+        return (facts.withColumn(_SALT, F.coalesce(no_match, F.lit(0).cast("long")))
+                .join(dim.withColumn(_SALT, F.lit(0).cast("long")), [key, _SALT], how).drop(_SALT))
     spark = facts.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    cap = salt_buckets or cores
-    salted = [(k, max(1, min(cap, math.ceil(rows * cores / total)))) for k, rows in hot]
+    salted = [(k, min(salt_buckets or rows, max(math.ceil(rows * cores / total),
+                                                math.ceil(rows / ROWS_PER_TASK))))
+              for k, rows in hot]
     schema = StructType([StructField(key, facts.schema[key].dataType),
                          StructField(_SALTS, LongType())])
     # At most max_hot_keys rows: safe to broadcast.
     hot_list = F.broadcast(spark.createDataFrame(salted, schema))
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (facts.join(hot_list, key, "left")
-                    .withColumn(_SALT, F.coalesce(F.pmod(row_hash, F.col(_SALTS)),
+                    .withColumn(_SALT, F.coalesce(no_match, F.pmod(row_hash, F.col(_SALTS)),
                                                   F.lit(0).cast("long")))
                     .drop(_SALTS))
     salts = F.sequence(F.lit(0).cast("long"),

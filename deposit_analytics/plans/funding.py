@@ -38,6 +38,6 @@ def funding_groups(plans: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     members = connected_components(funding_links(plans, ledger), "payer", "owner")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (members.join(sizes, "component")
+    return (lookup_join(members, sizes, "component", how="inner")
             .select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"),
                     "group_size"))

@@ -9,6 +9,7 @@ Each report is written to ``<root>/<report>`` partitioned by ``as_of`` with
 dynamic partition overwrite: a rerun replaces exactly that date's partition
 and leaves other dates alone, and a stopped run leaves no partial partition
 visible because Spark moves a partition into place only when its job commits.
+A report without rows replaces the date's partition by an empty one.
 """
 
 from __future__ import annotations
@@ -65,9 +66,15 @@ def report_run(spark: SparkSession, tables: Tables, output_root: str,
     reports = build_reports(snapshot(tables), day)
     counts = []
     for name, report in reports.items():
-        (report.withColumn("as_of", F.lit(day))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(f"{output_root.rstrip('/')}/{name}"))
+        folder = f"{output_root.rstrip('/')}/{name}"
+        if report.isEmpty():
+            # A dynamic overwrite only replaces partitions that it has rows for.
+            report.limit(0).write.mode("overwrite").option(
+                "partitionOverwriteMode", "static").parquet(f"{folder}/as_of={day}")
+        else:
+            (report.withColumn("as_of", F.lit(day))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("as_of").parquet(folder))
         # Count what was committed for this date (answered from Parquet metadata).
         counts.append((name, day, read_report(spark, output_root, name, day).count()))
     return spark.createDataFrame(counts, "report string, as_of date, row_count bigint")
@@ -77,7 +84,8 @@ def read_report(spark: SparkSession, output_root: str, name: str,
                 as_of: dt.date | str | None = None) -> DataFrame:
     """One published report for one date."""
     day = to_date(as_of)
-    return (spark.read.parquet(f"{output_root.rstrip('/')}/{name}")
+    folder = f"{output_root.rstrip('/')}/{name}"
+    return (spark.read.option("basePath", folder).parquet(f"{folder}/as_of={day}")
             .where(F.col("as_of") == F.lit(day)).drop("as_of"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deposit_analytics.sources.schemas import (
@@ -47,18 +47,30 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     )
 
 
+def whole_number(df: DataFrame, column: str) -> Column:
+    """``column`` of ``df``; a row with a fraction in it raises when it is read,
+    because a cast to an integer would cut the fraction off."""
+    value = df[column]
+    if df.schema[column].dataType.typeName() not in ("decimal", "double", "float"):
+        return value
+    return F.when(value.isNull() | (value == F.floor(value)), value).otherwise(
+        F.raise_error(F.concat(F.lit(f"fractional kobo amount in {column}: "), value.cast("string"))))
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast a DataFrame from any Spark reader (catalog table, JDBC, CSV ...)
     to the declared schema of export ``name``, in declared column order.
 
     Raises ``ValueError`` naming any declared column that is missing, so a
-    renamed source fails before a report runs on it.
+    renamed source fails before a report runs on it. Amounts must be whole kobo.
     """
     schema = SCHEMAS[name]
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{name}: missing columns {missing}")
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[whole_number(df, f.name).cast(f.dataType).alias(f.name)
+                       if f.dataType.typeName() == "long" else
+                       df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def tables_from(customers: DataFrame, plans: DataFrame, ledger: DataFrame) -> Tables:
@@ -103,10 +115,8 @@ def scan_ledger(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     floating-point source raises when the row is read instead of being
     truncated.
     """
-    amount = F.col("confirmed_amount")
-    whole = F.when(amount.isNull() | (amount == F.floor(amount)), amount).otherwise(
-        F.raise_error(F.concat(F.lit("fractional kobo amount: "), amount.cast("string"))))
-    checked = df.withColumn("confirmed_amount", whole) if "confirmed_amount" in df.columns else df
+    checked = df.withColumn("confirmed_amount", whole_number(df, "confirmed_amount")) \
+        if "confirmed_amount" in df.columns else df
     return _pick(checked, LEDGER, [("id", "txn_id", "bigint"), ("plan_id", "plan_id", "bigint"),
                                    ("owner_id", "owner_id", "bigint"),
                                    ("confirmed_amount", "amount_minor", "bigint"),

@@ -1,8 +1,10 @@
 """Merge the ledger into a published ledger dataset one daily load batch at a time.
 
 A load batch is the set of records written (``created_on``) on one calendar
-day; batches are applied in day order, and a log folder records which days
-have been applied. The dataset is partitioned by load month (``load_month``,
+day; batches are applied in day order. A day is pending while the dataset
+lacks any of its ids, so records that reach the ledger after their day was
+merged are picked up by the next run. A log folder records which days have
+been applied. The dataset is partitioned by load month (``load_month``,
 the first day of the ``created_on`` month), which keeps partitions few and
 large.
 
@@ -16,15 +18,15 @@ dataset. Reapplying a batch, or rerunning after a stop between the append
 and the log entry, finds its ids present and appends nothing, so every batch
 counts exactly once.
 
-Several pending days may be applied in one Spark job (``batches_per_commit``);
-they are disjoint in ids, so this equals applying them one after another.
+Up to ``batches_per_commit`` pending days are applied in one Spark job; they are
+disjoint in ids, so this equals applying them one after another. A run that
+stops continues with the first group that is not complete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,11 @@ from deposit_analytics.sources.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 _DATA = "data"
 _LOG = "_applied"
+BATCHES_PER_COMMIT = 366
+
+
+def _nothing_written_yet(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def applied_batches(spark: SparkSession, target_root: str) -> set[dt.date]:
@@ -42,23 +49,19 @@ def applied_batches(spark: SparkSession, target_root: str) -> set[dt.date]:
         log = (spark.read.schema("load_date date").option("recursiveFileLookup", "true")
                .json(f"{target_root.rstrip('/')}/{_LOG}"))
         return {row[0] for row in log.distinct().collect()}
-    except AnalysisException:
-        return set()
-
-
-def _chunks(days: list[dt.date], size: int | None) -> Iterable[list[dt.date]]:
-    if not size:
-        yield days
-        return
-    for start in range(0, len(days), size):
-        yield days[start:start + size]
+    except AnalysisException as error:
+        if _nothing_written_yet(error):
+            return set()
+        raise
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/{_DATA}")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if _nothing_written_yet(error):
+            return None
+        raise
 
 
 def apply_batches(ledger: DataFrame, target_root: str, days: list[dt.date]) -> None:
@@ -67,7 +70,10 @@ def apply_batches(ledger: DataFrame, target_root: str, days: list[dt.date]) -> N
     root = target_root.rstrip("/")
     wanted = spark.createDataFrame([(d,) for d in days], "load_date date")
     # The day list is bounded by the calendar, so broadcasting it is safe.
-    batch = (ledger.withColumn("load_date", F.col("created_on").cast("date"))
+    batch = (ledger.where(F.col("created_on").between(
+                 dt.datetime.combine(min(days), dt.time.min),
+                 dt.datetime.combine(max(days), dt.time.max)))  # reaches the scan
+             .withColumn("load_date", F.col("created_on").cast("date"))
              .join(F.broadcast(wanted), "load_date", "left_semi")
              .withColumn("load_month", F.trunc("load_date", "month"))
              .select(*LEDGER_COLUMNS, "load_month")
@@ -83,27 +89,31 @@ def apply_batches(ledger: DataFrame, target_root: str, days: list[dt.date]) -> N
         f"{root}/{_LOG}/{min(days).isoformat()}-{uuid.uuid4().hex[:8]}")
 
 
+def pending_days(ledger: DataFrame, target_root: str) -> list[dt.date]:
+    """Load days with an id that the dataset at ``target_root`` lacks, in order."""
+    arrived = ledger.where(F.col("created_on").isNotNull())
+    stored = _stored(ledger.sparkSession, target_root.rstrip("/"))
+    if stored is not None:
+        arrived = arrived.join(stored.select("id"), "id", "left_anti")
+    # One row per calendar day reaches the driver: bounded by the date span.
+    return sorted(day for (day,) in arrived.select(
+        F.col("created_on").cast("date")).distinct().collect())
+
+
 def upsert_ledger_batches(ledger: DataFrame, target_root: str,
-                          batches_per_commit: int | None = None,
+                          batches_per_commit: int = BATCHES_PER_COMMIT,
                           max_commits: int | None = None) -> DataFrame:
     """Apply every pending daily batch of ``ledger`` in day order; return the dataset.
 
-    ``batches_per_commit`` caps how many days one Spark job applies (None:
-    all pending days at once). ``max_commits`` stops early after that many
-    jobs, leaving the rest pending for the next run.
+    One Spark job applies and logs at most ``batches_per_commit`` days.
+    ``max_commits`` stops early after that many jobs, leaving the rest pending
+    for the next run.
     """
-    spark = ledger.sparkSession
-    done = applied_batches(spark, target_root)
-    # One row per calendar day reaches the driver: bounded by the date span.
-    present = (ledger.select(F.col("created_on").cast("date").alias("load_date"))
-               .where(F.col("load_date").isNotNull()).distinct().collect())
-    days = sorted(d for (d,) in present if d not in done)
-    for count, chunk in enumerate(_chunks(days, batches_per_commit)):
-        if max_commits is not None and count >= max_commits:
-            break
-        if chunk:
-            apply_batches(ledger, target_root, chunk)
-    return read_upserted(spark, target_root)
+    days = pending_days(ledger, target_root)
+    groups = [days[i:i + batches_per_commit] for i in range(0, len(days), batches_per_commit)]
+    for group in groups[:max_commits]:
+        apply_batches(ledger, target_root, group)
+    return read_upserted(ledger.sparkSession, target_root)
 
 
 def read_upserted(spark: SparkSession, target_root: str) -> DataFrame:

@@ -30,12 +30,12 @@ from deposit_analytics.sources.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from deposit_analytics.streaming.keyed_table import KEEP, KeyedTable
 
 
-def ledger_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def ledger_stream(spark: SparkSession, source_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ledger records from Parquet files arriving in ``source_dir``, oldest file first."""
+    """Ledger records from Parquet files arriving in ``source_dir`` (a folder or a
+    pattern), oldest file first. New records must arrive as new files: a file
+    replaced under its old name is not read again."""
     reader = spark.readStream.schema(LEDGER_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

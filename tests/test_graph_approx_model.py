@@ -3,6 +3,7 @@ against exact ranks, the risk model on held-out history, and the report run."""
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import math
 import tempfile
@@ -129,12 +130,15 @@ def test_risk_model_beats_chance_on_held_out_year(spark):
     t = read_tables(spark, data_dir("sf0.1"))
     as_of = dt.date(2025, 7, 1)
     cutoffs = [as_of - dt.timedelta(days=365 * k) for k in range(1, 5)]
-    features = risk.plan_features(t.plans, t.ledger, cutoffs).checkpoint()
+    features = risk.not_yet_dormant(risk.plan_features(t.plans, t.ledger, cutoffs)).checkpoint()
     held_out = features.where(F.col("cutoff") == F.lit(cutoffs[0]))
     training = features.where(F.col("cutoff") != F.lit(cutoffs[0]))
     model = risk.fit_risk_model(training)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
-    assert auc > 0.7, auc
+    scored = model.transform(held_out)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+    idle_only = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="idle_days").evaluate(scored)
+    assert auc > idle_only > 0.7, (auc, idle_only)
 
 
 def test_risk_scores_cover_live_plans(spark):
@@ -142,8 +146,7 @@ def test_risk_scores_cover_live_plans(spark):
     scores = risk.dormancy_risk_scores(t.plans, t.ledger)
     live = run_sql(data_dir("sf0.01"), """
         SELECT count(*) FROM plans_plan WHERE is_archived = 0 AND is_deleted = 0
-          AND (is_regular_savings = 1 OR is_a_fund = 1) AND created_on IS NOT NULL
-          AND CAST(created_on AS DATE) <= DATE '2025-07-01'""")[1][0][0]
+          AND (is_regular_savings = 1 OR is_a_fund = 1)""")[1][0][0]
     rows = scores.collect()
     assert len(rows) == live
     assert all(0.0 <= r.risk_score <= 1.0 for r in rows)
@@ -168,6 +171,33 @@ def test_report_run_replaces_only_its_date(spark):
         assert stored.where(F.col("as_of") == dt.date(2025, 7, 1)).count() == first[name]
 
 
+def test_report_run_publishes_empty_reports(spark):
+    tables = read_tables(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="deposit-analytics-reports-")
+    report_run.report_run(spark, tables, out, dt.date(2016, 1, 1))
+    day = dt.date(2025, 7, 1)
+    before = {r.report: r.row_count for r in report_run.report_run(spark, tables, out, day).collect()}
+    assert before["cross_sell_customers"] > 0
+    unpaid = dataclasses.replace(tables, ledger=tables.ledger.limit(0))
+    after = {r.report: r.row_count for r in report_run.report_run(spark, unpaid, out, day).collect()}
+    assert after["cross_sell_customers"] == 0
+    assert report_run.read_report(spark, out, "cross_sell_customers", day).count() == 0
+
+
+def test_null_keys_of_a_left_join_are_spread_over_tasks(spark):
+    facts = spark.range(400).select(F.lit(None).cast("long").alias("k"), F.col("id").alias("v"))
+    dim = spark.createDataFrame([(1, "a")], "k long, d string")
+    for keys in (facts, facts.unionByName(spark.range(300).selectExpr("1L AS k", "id AS v"))):
+        joined = lookup_join(keys, dim.hint("shuffle_hash"), "k")
+        assert joined.count() == keys.count()
+        parts = joined.where("k IS NULL").select(F.spark_partition_id()).distinct()
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            assert parts.count() > 1
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_lookup_join_equals_plain_join(spark):
     # Key 1 holds most rows (a hot key), key 9 has no dimension row, key NULL matches nothing.
     facts = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 100), (3, 101), (9, 102),

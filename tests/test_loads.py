@@ -114,6 +114,31 @@ def test_upsert_resumes_and_reapplies_without_duplicates(spark):
     assert_same_rows(final, rows, columns)
 
 
+def test_upsert_picks_up_records_that_arrive_after_their_day_was_merged(spark):
+    ledger = read_table(spark, data_dir("sf0.001"), "savings_savingsaccount")
+    middle = ledger.agg(F.percentile_approx(F.col("created_on").cast("timestamp").cast("double"),
+                                            0.5)).first()[0]
+    early = ledger.where(F.col("created_on").cast("timestamp").cast("double") <= middle)
+    root = f"{scratch()}/growing"
+    upsert.upsert_ledger_batches(early, root)
+    final = upsert.upsert_ledger_batches(ledger, root)
+    assert final.count() == final.select("id").distinct().count() \
+        == ledger.select("id").distinct().count()
+    assert upsert.pending_days(ledger, root) == []
+
+
+def test_conform_rejects_fractional_amounts(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "savings_savingsaccount").limit(3)
+    for amount, good in (("12.00", True), ("12.50", False)):
+        other = conform(raw.withColumn("confirmed_amount", F.lit(amount).cast("decimal(12,2)")),
+                        "savings_savingsaccount")
+        if good:
+            assert {r.confirmed_amount for r in other.collect()} == {12}
+        else:
+            with pytest.raises(Exception, match="fractional kobo"):
+                other.collect()
+
+
 def test_upsert_on_empty_ledger(spark):
     empty = spark.createDataFrame([], LEDGER_SCHEMA)
     result = upsert.upsert_ledger_batches(empty, f"{scratch()}/empty")

@@ -14,11 +14,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from deposit_analytics import jobs
 from deposit_analytics.operators import ledger as ledger_ops
 from deposit_analytics.plans import dormancy
 from deposit_analytics.sources import loads
 from deposit_analytics.sources.schemas import LEDGER_COLUMNS
-from deposit_analytics.sources.tables import read_table
+from deposit_analytics.sources.tables import read_table, read_tables
 from deposit_analytics.streaming import ledger_streams
 from deposit_analytics.streaming.keyed_table import KEEP, KeyedTable
 from tests.conftest import assert_same_rows, data_dir, run_sql
@@ -102,3 +103,21 @@ def test_keyed_table_replays_and_keeps_its_layout(spark):
     rows = sorted(reopened.read(spark, spark.createDataFrame([], schema).schema).collect(),
                   key=lambda r: (r.k is None, r.k))
     assert [(r.k, r.v) for r in rows] == [(1, 11), (3, 30), (None, 5)]
+
+
+def test_jobs_read_a_ledger_stored_as_a_folder(spark, tmp_path):
+    tables = read_tables(spark, data_dir("sf0.001"))
+    folder = tmp_path / "tables"
+    tables.plans.write.parquet(str(folder / "plans_plan.parquet"))
+    tables.customers.write.parquet(str(folder / "users_customuser.parquet"))
+    parts = tables.ledger.randomSplit([0.5, 0.5], seed=1)
+    for part in parts:  # the second part arrives as new files
+        part.coalesce(1).write.mode("append").parquet(str(folder / "savings_savingsaccount.parquet"))
+        whole = read_tables(spark, str(folder))
+        for job, batch in ((jobs.streaming_deposit_totals, jobs.deposit_totals),
+                           (jobs.streaming_monthly_activity, jobs.monthly_activity),
+                           (jobs.streaming_dormancy_alerts, jobs.dormant_plans)):
+            assert sorted(map(repr, job(spark, str(folder)).collect())) == \
+                sorted(map(repr, batch(spark, str(folder)).collect()))
+        ids = sorted(r.id for r in whole.ledger.select("id").distinct().collect())
+        assert sorted(r.id for r in jobs.stream_ledger_ingest(spark, str(folder)).collect()) == ids
