@@ -1,11 +1,15 @@
 """Quality selection by importance resampling (Xie et al., 2023).
 
 Two generative models over hashed n-grams, one of target text (documents
-labelled good) and one of raw text (all labelled documents), give every
-document the log-ratio of its probabilities. The documents to keep are a
+labelled good and not toxic) and one of raw text (all labelled documents), give
+every document the log-ratio of its probabilities. The documents to keep are a
 sample without replacement with these ratios as weights, drawn by adding Gumbel
 noise to the logarithms and taking the highest sums.
 
+A few insults hardly change the probability of a long text that is otherwise
+good. Words that mark toxic documents are therefore weighed on their own, and
+a document that they make more likely toxic than not gets a negative weight.
+
 The number kept is the number of documents that the target model explains
 better than the raw one, unless it is given.
 """
@@ -13,6 +17,7 @@ better than the raw one, unless it is given.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from deposit_analytics.llm.tables import with_rank
-from deposit_analytics.llm.tokens import WORDS_AND_MARKS, mix, tokenize
+from deposit_analytics.llm.tokens import WORDS_AND_MARKS, Tokens, mix, tokenize
 
 BUCKET_BITS = 16
 SMOOTHING = 0.1
@@ -30,11 +35,14 @@ MAX_LABELLED = 20_000
 #: Divides the log-ratios' noise: 1 samples in proportion to the ratios
 #: themselves, smaller values prefer high ratios more strictly.
 TEMPERATURE = 0.1
+#: Log-likelihood ratio (G) from which a word marks toxic text; chance alone
+#: reaches it for one word in 130,000.
+MARKER_G = 20.0
 
 
-def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """``first_row, bounds, words, pairs`` of each chunk: the bucket of every word
-    and of the pair it starts; -1 for the last word of a text."""
+def _features(column: pa.Array) -> Iterator[tuple[Tokens, np.ndarray, np.ndarray]]:
+    """``tokens, words, pairs`` of each chunk: the bucket of every word and of
+    the pair it starts; -1 for the last word of a text."""
     shift = np.uint64(64 - BUCKET_BITS)
     for tokens in tokenize(column, WORDS_AND_MARKS):
         words = tokens.hashes
@@ -42,28 +50,108 @@ def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         pairs[:-1] = mix(words[:-1] * np.uint64(3) + words[1:] * np.uint64(5)) >> shift
         filled = tokens.bounds[1:] > tokens.bounds[:-1]
         pairs[tokens.bounds[1:][filled] - 1] = -1
-        yield tokens.first_row, tokens.bounds, (words >> shift).astype(np.int64), pairs
+        yield tokens, (words >> shift).astype(np.int64), pairs
+
+
+def _labelled(labels: DataFrame, id_col: str, label_col: str, toxic_col: str,
+              max_labelled: int) -> DataFrame:
+    """``<id>, good, toxic`` (0 or 1) of at most ``max_labelled`` labelled documents,
+    chosen by a hash of the id.
+
+    A document is toxic if any label says so, and good if it is not toxic and
+    every quality label it has is 1. Null labels are ignored; the toxic column
+    may be missing.
+    """
+    if toxic_col not in labels.columns:
+        labels = labels.withColumn(toxic_col, F.lit(None).cast("int"))
+    toxic = F.coalesce(F.max(toxic_col) == 1, F.lit(False))
+    good = F.coalesce(F.min(label_col) == 1, F.lit(False)) & ~toxic
+    return (labels.where(F.col(label_col).isNotNull() | F.col(toxic_col).isNotNull()).groupBy(id_col)
+            .agg(good.cast("int").alias("good"), toxic.cast("int").alias("toxic"))
+            .orderBy(F.xxhash64(id_col), id_col).limit(max_labelled))
+
+
+@dataclass
+class ToxicWords:
+    """Log-odds that a text is toxic: ``base`` plus the weight of every word of
+    ``words`` (sorted hashes) that it holds."""
+
+    words: np.ndarray
+    weights: np.ndarray
+    base: float
+
+    def log_odds(self, tokens: Tokens) -> np.ndarray:
+        """One value for each text of the chunk; a repeated word counts once."""
+        texts = len(tokens.bounds) - 1
+        if not len(self.words):
+            return np.full(texts, self.base)
+        hashes = tokens.hashes.view(np.int64)
+        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        found = self.words[place] == hashes
+        row = (tokens.row_of_token() - tokens.first_row)[found]
+        held = np.unique(row * len(self.words) + place[found])
+        return self.base + np.bincount(held // len(self.words),
+                                       self.weights[held % len(self.words)], minlength=texts)
+
+
+def fit_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                    text_col: str = "text", label_col: str = "quality", toxic_col: str = "toxic",
+                    max_labelled: int = MAX_LABELLED) -> ToxicWords:
+    """Naive Bayes over the words that significantly more toxic than other documents hold.
+
+    Words are counted by their full hash: in shared buckets, common words would
+    hide the rare ones that matter here.
+    """
+    chosen = _labelled(labels, id_col, label_col, toxic_col, max_labelled)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column(0).to_numpy(zero_copy_only=False)
+            for tokens in tokenize(batch.column(1), WORDS_AND_MARKS):
+                texts = [np.unique(words) for _, words in tokens.rows()]
+                kind = np.repeat(toxic[tokens.first_row:tokens.first_row + len(texts)],
+                                 [len(words) for words in texts])
+                words, place = np.unique(np.concatenate(texts), return_inverse=True)
+                held, held_toxic = np.bincount(place), np.bincount(place, kind).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.view(np.int64)), pa.array(held_toxic), pa.array(held - held_toxic)],
+                    ["word", "n_toxic", "n_other"])
+
+    # At most max_labelled ids: safe to broadcast.
+    texts = docs.join(F.broadcast(chosen), id_col).select("toxic", text_col)
+    toxic, other = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)),
+                             F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    if not toxic or not other:
+        return ToxicWords(np.empty(0, np.int64), np.empty(0), -np.inf)
+    share = toxic / (toxic + other)
+    a, b, both = F.col("n_toxic"), F.col("n_other"), F.col("n_toxic") + F.col("n_other")
+    surprise = 2 * (a * F.log(a / (both * share))
+                    + F.when(b > 0, b * F.log(b / (both * (1 - share)))).otherwise(0))
+    rows = (texts.mapInArrow(count, "word long, n_toxic long, n_other long")
+            .groupBy("word").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_other").alias("n_other"))
+            .where((a > both * share) & (surprise > MARKER_G)).orderBy("word").collect())
+    words, in_toxic, in_other = np.array(rows, np.int64).reshape(-1, 3).T
+    p, r = (in_toxic + 0.5) / (toxic + 1), (in_other + 0.5) / (other + 1)
+    absent = np.log((1 - p) / (1 - r))
+    return ToxicWords(words, np.log(p / r) - absent, float(np.log(toxic / other) + absent.sum()))
 
 
 def fit_log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "quality",
+                   text_col: str = "text", label_col: str = "quality", toxic_col: str = "toxic",
                    max_labelled: int = MAX_LABELLED) -> np.ndarray:
     """Log-ratio of target to raw probability for every n-gram bucket.
 
-    Fitted on at most ``max_labelled`` labelled documents, chosen by a hash of
-    the id. A document is good if every label it has is 1; null labels are
-    ignored. Without labels all ratios are 0.
+    Fitted on at most ``max_labelled`` labelled documents. Without good ones
+    all ratios are 0.
     """
-    chosen = (labels.where(F.col(label_col).isNotNull()).groupBy(id_col)
-              .agg((F.min(label_col) == 1).cast("int").alias("good"))
-              .orderBy(F.xxhash64(id_col), id_col).limit(max_labelled))
+    chosen = _labelled(labels, id_col, label_col, toxic_col, max_labelled)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
             good = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, bounds, words, pairs in _features(batch.column(1)):
-                kind = np.repeat(good[first:first + len(bounds) - 1], np.diff(bounds))
+            for tokens, words, pairs in _features(batch.column(1)):
+                kind = good[tokens.row_of_token()]
                 for k in (0, 1):
                     both = np.concatenate([words[kind == k], pairs[kind == k]])
                     totals[k] += np.bincount(both[both >= 0], minlength=1 << BUCKET_BITS)
@@ -84,17 +172,24 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
-def log_weights(docs: DataFrame, log_ratios: np.ndarray, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """``<id>, log_weight``: the log-ratio of every whole text; 0 if it has no words."""
+def log_weights(docs: DataFrame, log_ratios: np.ndarray, toxic_words: ToxicWords,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``<id>, log_weight``: the log-ratio of every whole text; 0 if it has no words.
+
+    A text that is more likely toxic than not weighs at most its log-odds of
+    not being toxic, which are negative.
+    """
     table = np.append(log_ratios, 0.0)  # bucket -1 adds nothing
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = np.zeros(len(batch))
-            for first, bounds, words, pairs in _features(batch.column(1)):
+            for tokens, words, pairs in _features(batch.column(1)):
+                first, bounds = tokens.first_row, tokens.bounds
                 total = np.concatenate([[0.0], np.cumsum(table[words] + table[pairs])])
-                weights[first:first + len(bounds) - 1] = total[bounds[1:]] - total[bounds[:-1]]
+                ratio, toxic = total[bounds[1:]] - total[bounds[:-1]], toxic_words.log_odds(tokens)
+                weights[first:first + len(ratio)] = np.where(
+                    toxic > 0, np.minimum(ratio, -toxic), ratio)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights)],
                                              [id_col, "log_weight"])
 
@@ -127,4 +222,5 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     target. Other columns are left out; empty tables give an empty result.
     """
     ratios = fit_log_ratios(docs, labels, id_col, text_col)
-    return resample(log_weights(docs, ratios, id_col, text_col), id_col, count)
+    toxic_words = fit_toxic_words(docs, labels, id_col, text_col)
+    return resample(log_weights(docs, ratios, toxic_words, id_col, text_col), id_col, count)
