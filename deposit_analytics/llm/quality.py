@@ -1,8 +1,8 @@
 """Quality selection by importance resampling (Xie et al., 2023).
 
 Two generative models over hashed n-grams, one of target text (documents
-labelled good and not toxic) and one of raw text (all labelled documents), give
-every document the log-ratio of its probabilities. The documents to keep are a
+labelled good and not toxic) and one of raw text (all documents), give every
+document the log-ratio of its probabilities. The documents to keep are a
 sample without replacement with these ratios as weights, drawn by adding Gumbel
 noise to the logarithms and taking the highest sums.
 
@@ -29,8 +29,11 @@ from deposit_analytics.llm.tables import with_rank
 from deposit_analytics.llm.tokens import WORDS_AND_MARKS, Tokens, mix, tokenize
 
 BUCKET_BITS = 16
-SMOOTHING = 0.1
-#: Labelled documents that the models are fitted on, at most.
+#: Added to the counts of both models, after the raw ones are scaled to the size
+#: of the target. Few documents have labels, so most rare n-grams of good text are
+#: missing from the target; a smaller number would count that against them.
+SMOOTHING = 20.0
+#: Labelled documents that target text and toxic words are learned from, at most.
 MAX_LABELLED = 20_000
 #: Divides the log-ratios' noise: 1 samples in proportion to the ratios
 #: themselves, smaller values prefer high ratios more strictly.
@@ -141,10 +144,10 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    max_labelled: int = MAX_LABELLED) -> np.ndarray:
     """Log-ratio of target to raw probability for every n-gram bucket.
 
-    Fitted on at most ``max_labelled`` labelled documents. Without good ones
-    all ratios are 0.
+    The raw model counts every document, the target model the good ones of at
+    most ``max_labelled`` labelled documents. Without good ones all ratios are 0.
     """
-    chosen = _labelled(labels, id_col, label_col, toxic_col, max_labelled)
+    chosen = _labelled(labels, id_col, label_col, toxic_col, max_labelled).where("good = 1")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
@@ -155,21 +158,22 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                 for k in (0, 1):
                     both = np.concatenate([words[kind == k], pairs[kind == k]])
                     totals[k] += np.bincount(both[both >= 0], minlength=1 << BUCKET_BITS)
-        kind, bucket = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(bucket),
-                                          pa.array(totals[kind, bucket])], ["good", "bucket", "n"])
-
-    # At most max_labelled ids: safe to broadcast.
-    rows = (docs.join(F.broadcast(chosen), id_col).select("good", text_col)
-            .mapInArrow(count, "good long, bucket long, n long")
-            .groupBy("good", "bucket").agg(F.sum("n").alias("n")).collect())
-    counts = np.zeros((2, 1 << BUCKET_BITS))
-    for good, bucket, n in rows:
-        counts[good, bucket] = n
-    target, raw = counts[1] + SMOOTHING, counts.sum(axis=0) + SMOOTHING
-    if not counts[1].any():
+        bucket = np.flatnonzero(totals.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(totals[1, bucket]),
+                                          pa.array(totals[:, bucket].sum(axis=0))],
+                                         ["bucket", "n_target", "n_raw"])
+
+    # At most max_labelled ids: safe to broadcast. One row per bucket comes back.
+    rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col, "left")
+            .select(F.coalesce("good", F.lit(0)).alias("good"), text_col)
+            .mapInArrow(count, "bucket long, n_target long, n_raw long")
+            .groupBy("bucket").agg(F.sum("n_target"), F.sum("n_raw")).collect())
+    target, raw = np.zeros((2, 1 << BUCKET_BITS))
+    for bucket, n_target, n_raw in rows:
+        target[bucket], raw[bucket] = n_target, n_raw
+    if not target.any():
         return np.zeros(1 << BUCKET_BITS)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    return np.log(target + SMOOTHING) - np.log(raw * (target.sum() / raw.sum()) + SMOOTHING)
 
 
 def log_weights(docs: DataFrame, log_ratios: np.ndarray, toxic_words: ToxicWords,
