@@ -4,7 +4,9 @@ Every record is a gzip member of its own, so a reader can start at any of
 them. The reader checks each record (gzip checksum, WARC header, declared
 length, payload digest). When a check fails it searches for the next member or
 version line that yields a valid record, goes on from there, and reports the
-bytes in between as a gap instead of losing the rest of the file.
+bytes in between as a gap instead of losing the rest of the file. Archives of
+other writers may hold many records in one member: there the search goes on in
+the unpacked bytes, and a member that breaks off gives the records before.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ MIN_REVISIT_BYTES = 100
 MAX_HEADER_BYTES = 1 << 20
 BLOCK = 1 << 18
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+_PLAIN_START = re.compile(rb"WARC/1\.")
 _VERSION = re.compile(rb"WARC/1\.[01]\r?\n")
 
 MANIFEST = "path string, records long, bytes long"
@@ -177,57 +180,129 @@ def _plain_record(source: _Source, offset: int) -> tuple[int, dict]:
     }
 
 
-def _records_at(source: _Source, offset: int) -> tuple[int, list[dict]]:
-    """The records of the gzip member or the plain record at ``offset``."""
-    if source.read(offset, 2) != b"\x1f\x8b":
-        end, record = _plain_record(source, offset)
-        return end, [record]
-    unpack, parts, at = zlib.decompressobj(31), [], offset
+def _output_before_error(unpack, piece: bytes) -> bytes:
+    """All that ``unpack`` gives for a ``piece`` on which it fails."""
+    parts = []
+    while len(piece) > 1:
+        half, trial = piece[:len(piece) // 2], unpack.copy()
+        try:
+            parts.append(trial.decompress(half))
+        except zlib.error:
+            piece = half
+        else:
+            unpack, piece = trial, piece[len(half):]
     try:
-        while not unpack.eof and at < source.size:
-            piece = source.read(at, BLOCK)
+        while out := unpack.decompress(piece, 1):
+            parts.append(out)
+            piece = unpack.unconsumed_tail
+    except zlib.error:
+        pass
+    return b"".join(parts)
+
+
+def _unpack(source: _Source, offset: int) -> tuple[int, bytes, bool]:
+    """Where the gzip member at ``offset`` ends, its content, and whether it is whole."""
+    unpack, parts, at = zlib.decompressobj(31), [], offset
+    while not unpack.eof and at < source.size:
+        piece, before = source.read(at, BLOCK), unpack.copy()
+        try:
             parts.append(unpack.decompress(piece))
-            at += len(piece)
-    except zlib.error as error:
-        raise DamagedRecord("gzip") from error
-    if not unpack.eof:
-        raise DamagedRecord("gzip")
-    member, records, done = _Source(data=b"".join(parts)), [], 0
-    while done < member.size:
-        done, record = _plain_record(member, done)
-        records.append(record)
-    return at - len(unpack.unused_data), records
-
-
-def _next_start(source: _Source, offset: int) -> int:
+        except zlib.error:
+            parts.append(_output_before_error(before, piece))
+            break
+        at += len(piece)
+    return at - len(unpack.unused_data), b"".join(parts), unpack.eof
+
+
+def _packed_end(source: _Source, offset: int, count: int) -> int:
+    """Where the packed form of the first ``count`` bytes of a member ends."""
+    unpack, at = zlib.decompressobj(31), offset
+    count -= 1  # the unpacker looks one symbol ahead, which may be damaged
+    while count:
+        piece = unpack.unconsumed_tail or source.read(at, BLOCK)
+        at += 0 if unpack.unconsumed_tail else len(piece)
+        count -= len(unpack.decompress(piece, count))
+    return at - len(unpack.unconsumed_tail)
+
+
+def _without_echoes(rows: list[dict]) -> list[dict]:
+    """``rows`` of a broken member without repeated records: damaged bytes may
+    unpack to copies of what came before them."""
+    kept, seen = [], set()
+    for row in rows:
+        key = (row.get("record_id"), row.get("record_type"), row.get("payload_digest"))
+        if "gap" in row or key not in seen:
+            kept.append(row)
+        seen.add(key)
+    return kept
+
+
+def _records_at(source: _Source, offset: int) -> tuple[int, list[dict], bool]:
+    """The records of the gzip member or the plain record at ``offset``, where
+    they end, and whether the member is whole.
+
+    Gaps between the records of a member are among them. A broken member with a
+    single record is damaged as a whole, since its checksum was that record's.
+    """
+    if source.read(offset, 2) != b"\x1f\x8b":
+        end, record = _plain_record(source, offset)
+        return end, [record], True
+    end, content, whole = _unpack(source, offset)
+    rows = list(salvage(_Source(data=content), packed=False))
+    if not whole:
+        rows = _without_echoes(rows)
+        while rows and "gap" in rows[-1]:
+            rows.pop()  # belongs to the gap that follows
+        if len(rows) == 1 and rows[0]["length"] == len(content):
+            raise DamagedRecord("gzip")
+    if all("gap" in row for row in rows) and (rows or not whole):
+        raise DamagedRecord(rows[0]["gap"] if whole else "gzip")
+    if not whole:
+        end = _packed_end(source, offset, rows[-1]["offset"] + rows[-1]["length"])
+    return end, rows, whole
+
+
+def _next_start(source: _Source, offset: int, start: re.Pattern = _RECORD_START) -> int:
     """Where the next gzip member or version line may begin, else the file's end."""
     while offset < source.size:
         block = source.read(offset, BLOCK)
-        if found := _RECORD_START.search(block):
+        if found := start.search(block):
             return offset + found.start()
-        offset += max(1, len(block) - 6)  # a start may lie across two blocks
         if len(block) < BLOCK:
             break
+        offset += len(block) - 6  # a start may lie across two blocks
     return source.size
 
 
-def salvage(source: _Source) -> Iterator[dict]:
-    """Every valid record of one archive, in order, and every gap between them."""
+def salvage(source: _Source, packed: bool = True) -> Iterator[dict]:
+    """Every valid record of one archive, in order, and every gap between them.
+
+    Records and gaps within one gzip member have the offset and length of the
+    member, or of its readable part. ``packed`` is false for a member's content,
+    where only plain records are looked for.
+    """
     offset, gap, reason = 0, None, ""
     while offset < source.size:
         try:
-            end, records = _records_at(source, offset)
+            if packed:
+                end, rows, whole = _records_at(source, offset)
+            else:
+                end, record = _plain_record(source, offset)
+                rows, whole = [record], True
         except DamagedRecord as error:
             if gap is None:
                 gap, reason = offset, str(error)
-            offset = _next_start(source, offset + 1)
+            offset = _next_start(source, offset + 1, _RECORD_START if packed else _PLAIN_START)
             continue
         if gap is not None:
             yield {"offset": gap, "length": offset - gap, "gap": reason}
             gap = None
-        for record in records:
-            yield record | {"offset": offset, "length": end - offset}
+        for row in rows:
+            yield row | {"offset": offset, "length": end - offset}
         offset = end
+        if not whole:
+            gap, reason = end, "gzip"
+            offset = _next_start(source, end)
     if gap is not None:
         yield {"offset": gap, "length": source.size - gap, "gap": reason}
 

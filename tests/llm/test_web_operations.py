@@ -6,6 +6,7 @@ import datetime as dt
 import gzip
 import hashlib
 import io
+import random
 
 import pytest
 
@@ -50,6 +51,31 @@ def test_salvage_notices_a_changed_payload_and_a_cut_file():
     assert salvaged(b"") == []
 
 
+def test_one_bad_record_leaves_the_others_of_its_member():
+    records = [record(i, b"payload %d" % i) for i in range(5)]
+    records[2] = records[2].replace(b"payload 2", b"paYload 2")  # made-up damage
+    member, after = gzip.compress(b"".join(records)), gzip.compress(record(9, b"next"))
+    rows = salvaged(member + after)
+    assert [r.get("record_id", r.get("gap")) for r in rows] == [
+        "urn:page:0", "urn:page:1", "payload digest", "urn:page:3", "urn:page:4", "urn:page:9"]
+    assert {(r["offset"], r["length"]) for r in rows[:5]} == {(0, len(member))}
+
+
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_a_broken_member_gives_the_records_before_the_damage(overwrite):
+    pages = [random.Random(i).randbytes(3000) for i in range(6)]
+    member = gzip.compress(b"".join(record(i, page) for i, page in enumerate(pages)))
+    half = len(member) // 2 + 500
+    # Made-up damage: the member breaks off within the fourth record or goes on as noise.
+    broken = member[:half] + (b"\xff" * 2000 if overwrite else b"")
+    rows = salvaged(broken + gzip.compress(record(9, b"next")))
+    assert [r.get("record_id", r.get("gap")) for r in rows] == [
+        "urn:page:0", "urn:page:1", "urn:page:2", "gzip", "urn:page:9"]
+    assert [r["payload"] for r in rows[:3]] == pages[:3]
+    assert rows[3]["offset"] == rows[0]["length"]
+    assert rows[3]["offset"] + rows[3]["length"] == len(broken)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "é" * 60
     pages = [(3, "http://a/", long), (1, None, long), (2, "http://b/\r\nX: 1", "short"),
