@@ -12,11 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_LABELS = 127  # a host name has no more labels
+# Scheme, user name and host; the host ends before a port, path, query or fragment.
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^/?#\\:\s]*)"
 
 
 def host_of(url: Column) -> Column:
-    """Host of a URL in lower case without a final dot; null if there is none."""
-    host = F.lower(F.rtrim(F.try_parse_url(url, F.lit("HOST")), F.lit(".")))
+    """Host of a URL in lower case without a final dot; null if there is none.
+
+    Crawled URLs often hold characters that a strict parser rejects, such as
+    spaces, so only the part up to the host has to be well formed.
+    """
+    host = F.lower(F.rtrim(F.regexp_extract(url, _HOST, 1), F.lit(".")))
     return F.when(F.length(host) > 0, host)
 
 

@@ -117,6 +117,19 @@ def test_intervals_merge_repeats_and_let_additions_win(spark):
         ("a.example", "x", day("2024-06-01"), None)]
 
 
+def test_hosts_of_urls_that_are_not_strictly_valid(spark):
+    hosts = {  # made-up URLs
+        "http://bad.example/a b": "bad.example", "http://bad.example/?q={x|y}^\"": "bad.example",
+        "http://bad.example/100%": "bad.example", "http://my_shop.bad.example/": "my_shop.bad.example",
+        "http://BÜCHER.example/": "bücher.example", " https://u:p@bad.example:80?x=/@y": "bad.example",
+        "http://bad.example\\@good.example/": "bad.example", "//bad.example.#@good.example": "bad.example",
+        "http://[::1]:8080/": "[::1]", "http:///path": None, "mailto:a@bad.example": None,
+        "/path?u=http://bad.example/": None, "": None}
+    urls = spark.createDataFrame([(url,) for url in hosts], "url string")
+    assert {r.url: r.host for r in urls.select("url", url_filters.host_of(urls.url).alias("host"))
+            .collect()} == hosts
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     entries = spark.createDataFrame([
         ("bad.example", "malware", day("2024-01-10"), True), ("bad.example", "malware", day("2024-03-10"), False),
