@@ -26,8 +26,6 @@ PROFILE_LENGTH = 300
 LONGEST = 4
 #: Documents per language that a profile is learned from, about.
 SAMPLE_PER_LANGUAGE = 1_000
-#: Languages learned; the most frequent come first.
-MAX_LANGUAGES = 500
 UNDETERMINED = "und"
 
 _SPACE = ord(" ")
@@ -62,16 +60,13 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
                    length: int = PROFILE_LENGTH) -> dict[str, np.ndarray]:
     """Profile of every language in ``lang_col``, from about ``sample``
     documents each, chosen by a hash of the id. Rows without a language or text
-    are left out. At most ``MAX_LANGUAGES * length`` n-grams reach the driver.
+    are left out. ``length`` n-grams of each language reach the driver.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = (labelled.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col)
-             .limit(MAX_LANGUAGES).collect())
-    if not sizes:
-        return {}
-    parts = F.create_map(*[F.lit(x) for lang, count in sizes
-                           for x in (lang, max(1, round(count / sample)))])
-    chosen = labelled.where(F.pmod(F.xxhash64(id_col), parts[F.col(lang_col)]) == 0)
+    parts = F.greatest(F.lit(1), F.rint(F.count(F.lit(1)) / sample)).cast("long")
+    sizes = labelled.groupBy(lang_col).agg(parts.alias("_parts"))
+    chosen = (labelled.join(F.broadcast(sizes), lang_col)
+              .where(F.pmod(F.xxhash64(id_col), "_parts") == 0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,11 +85,9 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
             .mapInArrow(count, "lang string, code long, times long")
             .groupBy("lang", "code").agg(F.sum("times").alias("times"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= length)
-            .orderBy("lang", "rank").select("lang", "code").collect())
-    profiles: dict[str, list[int]] = {}
-    for lang, code in rows:
-        profiles.setdefault(lang, []).append(code)
-    return {lang: np.array(codes, np.uint32) for lang, codes in profiles.items()}
+            .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "code"))).alias("top"))
+            .select("lang", "top.code").collect())
+    return {lang: np.array(codes, np.uint32) for lang, codes in rows}
 
 
 class Classifier:
@@ -102,21 +95,25 @@ class Classifier:
 
     def __init__(self, profiles: dict[str, np.ndarray], length: int = PROFILE_LENGTH):
         self.langs, self.length = sorted(profiles), length
-        self.codes = np.unique(np.concatenate([profiles[lang] for lang in self.langs]))
-        # Rank of every code in every profile; -1 where the profile lacks it.
-        self.ranks = np.full((len(self.codes), len(self.langs)), -1, np.int32)
-        for k, lang in enumerate(self.langs):
-            self.ranks[np.searchsorted(self.codes, profiles[lang]), k] = np.arange(
-                len(profiles[lang]))
+        sizes = [len(profiles[lang]) for lang in self.langs]
+        codes = np.concatenate([profiles[lang] for lang in self.langs])
+        # One entry per code of every profile, by code, so that memory grows
+        # with the number of languages only.
+        order = np.argsort(codes, kind="stable")
+        self.codes = codes[order]
+        self.owners = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self.ranks = np.concatenate([np.arange(size) for size in sizes])[order]
 
     def predict(self, data: np.ndarray) -> tuple[str, float]:
         """Language of a lower-case text's bytes, and 1 minus its distance as a
         share of the largest possible one. Ties go to the first name."""
         own = most_frequent(ngrams(data), self.length)
-        at = np.minimum(np.searchsorted(self.codes, own), len(self.codes) - 1)
-        ranks = np.where((self.codes[at] == own)[:, None], self.ranks[at], -1)
-        apart = np.abs(ranks - np.arange(len(own))[:, None])
-        distance = np.where(ranks < 0, self.length, apart).sum(axis=0)
+        first = np.searchsorted(self.codes, own)
+        count = np.searchsorted(self.codes, own, "right") - first
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        apart = np.abs(self.ranks[at] - np.repeat(np.arange(len(own)), count))
+        distance = self.length * len(own) - np.bincount(
+            self.owners[at], self.length - apart, len(self.langs))
         best = int(np.argmin(distance))
         return self.langs[best], 1.0 - float(distance[best]) / (self.length * len(own))
 
