@@ -40,8 +40,8 @@ def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month")
 
 
-def completed_months(joined: Column, as_of: dt.date | str | None) -> Column:
-    """Whole months from ``joined`` to midnight of ``as_of``, signed.
+def completed_months(joined: Column, as_of: Column | dt.date | str | None) -> Column:
+    """Whole months from ``joined`` to midnight of ``as_of`` (a date, or a date column), signed.
 
     The calendar-month difference, minus one when the last month is not yet
     complete (the day of month, or the time on the same day, has not been
@@ -51,15 +51,14 @@ def completed_months(joined: Column, as_of: dt.date | str | None) -> Column:
     ``timestampdiff(MONTH, ...)`` and ``months_between`` both disagree with
     this rule at month ends, so it is written out explicitly.
     """
-    day = to_date(as_of)
-    a_year, a_month, a_day = day.year, day.month, day.day
-    midnight = F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
-    raw = (F.lit(12) * (F.lit(a_year) - F.year(joined))
-           + F.lit(a_month) - F.month(joined))
+    day = as_of if isinstance(as_of, Column) else as_of_literal(as_of)
+    a_day = F.dayofmonth(day)
+    midnight = day.cast("timestamp_ntz")
+    raw = F.lit(12) * (F.year(day) - F.year(joined)) + F.month(day) - F.month(joined)
     j_day = F.dayofmonth(joined)
     after_midnight = joined > joined.cast("date").cast("timestamp_ntz")
-    short = (j_day > F.lit(a_day)) | ((j_day == F.lit(a_day)) & after_midnight)
-    ahead = j_day < F.lit(a_day)
+    short = (j_day > a_day) | ((j_day == a_day) & after_midnight)
+    ahead = j_day < a_day
     months = (F.when(joined <= midnight, raw - F.when(short, 1).otherwise(0))
               .otherwise(raw + F.when(ahead, 1).otherwise(0)))
     return F.when(joined.isNotNull(), months).cast("bigint")

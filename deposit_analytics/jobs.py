@@ -19,7 +19,8 @@ from deposit_analytics.operators import ledger as ledger_ops
 from deposit_analytics.operators import plans as plan_ops
 from deposit_analytics.operators import quality
 from deposit_analytics.plans import activity, cross_sell, dormancy, frequency, lifetime_value
-from deposit_analytics.plans import approximate, funding, risk, scorecard
+from deposit_analytics.plans import approximate, books, funding, goals, matching, retention
+from deposit_analytics.plans import reversals, rings, risk, scorecard, scorecard_history as history
 from deposit_analytics.plans import report_run as run
 from deposit_analytics.session import checkpoint_root
 from deposit_analytics.sources import loads, tables, upsert
@@ -157,6 +158,67 @@ def monthly_active_savers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.monthly_active_savers(read_tables(spark, tables_dir).ledger)
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each monthly sign-up cohort paying in, month by month after joining."""
+    t = read_tables(spark, tables_dir)
+    return retention.cohort_retention(t.customers, t.ledger)
+
+
+def missed_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly or monthly deposits each live plan was due, met, and missed in a row."""
+    t = read_tables(spark, tables_dir)
+    return goals.missed_deposits(t.plans, t.ledger)
+
+
+def goal_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each plan with a savings target has saved and when it first reached it."""
+    t = read_tables(spark, tables_dir)
+    return goals.goal_progress(t.plans, t.ledger)
+
+
+def clv_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime values estimated a year ago against the margin since, by value band."""
+    t = read_tables(spark, tables_dir)
+    return lifetime_value.clv_backtest(t.customers, t.ledger)
+
+
+def scorecard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer scorecard at month ends, one row per spell in which it stayed the same."""
+    t = read_tables(spark, tables_dir)
+    return history.scorecard_history(t.customers, t.plans, t.ledger)
+
+
+def reversal_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reversal with the inflows whose money it takes back, oldest first."""
+    return reversals.reversal_matches(read_tables(spark, tables_dir).ledger)
+
+
+def customer_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accounts with similar names and mailboxes."""
+    return matching.customer_matches(read_tables(spark, tables_dir).customers)
+
+
+def circular_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rings of three customers paying into each other's plans within 30 days."""
+    t = read_tables(spark, tables_dir)
+    return rings.circular_funding(t.plans, t.ledger)
+
+
+# Monthly books, published as datasets.
+
+def plan_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every plan's monthly statements and, apart, transactions of unknown plans."""
+    t = read_tables(spark, tables_dir)
+    return books.plan_statements(t.plans, t.ledger,
+                                 output_root(spark, "plan-statements", tables_dir))
+
+
+def month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close the ledger's open months; late records become adjustments in a later close."""
+    return books.month_close(read_tables(spark, tables_dir).ledger,
+                             output_root(spark, "month-closes", tables_dir))
+
+
 # Stages.
 
 def inflows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,3 +78,9 @@ def run_sql(folder: str, sql: str):
     result = con.execute(sql)
     columns = [d[0] for d in result.description]
     return columns, result.fetchall()
+
+
+def frame(spark, schema, rows: list[dict]):
+    """A table with ``rows``, NULL in the columns that a row leaves out."""
+    return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in rows],
+                                 schema)

@@ -12,8 +12,8 @@ import pytest
 
 from deposit_analytics import jobs
 from deposit_analytics.operators import customers, ledger, plans, quality
-from deposit_analytics.plans import activity, cross_sell, dormancy, frequency, lifetime_value
-from deposit_analytics.plans import scorecard
+from deposit_analytics.plans import activity, books, cross_sell, dormancy, frequency, goals
+from deposit_analytics.plans import lifetime_value, matching, retention, rings, scorecard
 from deposit_analytics.sources import tables
 from tests.conftest import assert_same_rows, data_dir, run_sql
 
@@ -70,6 +70,14 @@ CASES = {
                                 quality.STATUS_AMOUNT_CONFLICTS_SQL, False),
     "shared_email_accounts": (jobs.shared_email_accounts,
                               quality.SHARED_EMAIL_ACCOUNTS_SQL, False),
+    "plan_statements": (jobs.plan_statements, books.PLAN_STATEMENTS_SQL, False),
+    "month_close": (jobs.month_close, books.MONTH_CLOSE_SQL, False),
+    "cohort_retention": (jobs.cohort_retention, retention.COHORT_RETENTION_SQL, False),
+    "missed_deposits": (jobs.missed_deposits, goals.MISSED_DEPOSITS_SQL, False),
+    "goal_progress": (jobs.goal_progress, goals.GOAL_PROGRESS_SQL, False),
+    "clv_backtest": (jobs.clv_backtest, lifetime_value.CLV_BACKTEST_SQL, True),
+    "customer_matches": (jobs.customer_matches, matching.CUSTOMER_MATCHES_SQL, False),
+    "circular_funding": (jobs.circular_funding, rings.CIRCULAR_FUNDING_SQL, False),
 }
 
 
