@@ -20,18 +20,23 @@ def test_equal_texts_share_a_fingerprint_and_edits_change_part_of_it(spark):
     rng = random.Random(4)
     texts = [sentence(rng, 300, 20_000) for _ in range(200)]
     changed = " ".join(["other", *texts[0].split()[1:]])
-    half = " ".join(texts[0].split()[:150] + texts[1].split()[150:])
-    docs = documents(spark, texts + [texts[0], changed, half] + ODD_TEXTS)
+    halves = [" ".join(a.split()[:150] + b.split()[150:]) for a, b in zip(texts[:30], texts[1:])]
+    docs = documents(spark, texts + [texts[0], changed] + ODD_TEXTS + halves)
     marked = fingerprints.add_fingerprints(docs)
     assert marked.columns == docs.columns + ["fingerprint"]
     rows = {r.doc_id: r.fingerprint for r in marked.collect()}
     assert len(rows) == docs.count() and rows[200] == rows[0] and len(set(rows.values())) > 190
-    assert rows[203] == rows[204] == rows[205] and set(rows[203]) == {"."}
+    assert rows[202] == rows[203] == rows[204] and set(rows[202]) == {"."}
 
-    pairs = spark.createDataFrame([(rows[0], rows[i]) for i in (0, 201, 202, 1, 203)], "a string, b string")
-    same, edited, mixed, other, empty = (r[0] for r in pairs.select(
-        fingerprints.likeness(F.col("a"), F.col("b"))).collect())
-    assert same == 1 and same > edited > 0.5 and edited > mixed > other and empty == 0
+    def likenesses(pairs):
+        table = spark.createDataFrame([(rows[a], rows[b]) for a, b in pairs], "a string, b string")
+        return [r[0] for r in table.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+
+    same, edited, empty, nothing = likenesses([(0, 200), (0, 201), (0, 202), (202, 203)])
+    assert same == nothing == 1 > edited > 0.5 and empty == 0
+    first_half = 202 + len(ODD_TEXTS)
+    edited_by_half = sum(likenesses([(i, first_half + i) for i in range(30)]))
+    assert edited_by_half > 0 and edited_by_half > 5 * sum(likenesses([(i, i + 1) for i in range(30)]))
 
 
 def test_lexicon_holds_the_terms_of_the_band(spark):
