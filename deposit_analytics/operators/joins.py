@@ -9,7 +9,8 @@ key's rows to one task. :func:`lookup_join` salts the hot keys instead:
    rows, so there are at most ``max_hot_keys`` of them. This is one
    partially aggregated per-key count over the key column alone.
 2. Give each hot key as many salts as its share of the rows calls for: with
-   ``N`` rows and ``P`` cores a task should get about ``N / P`` rows, and no
+   ``N`` rows and ``P`` cores (or shuffle partitions, if there are more) a task
+   should get about ``N / P`` rows, and no
    more than :data:`ROWS_PER_TASK`, so a key with ``c`` rows gets
    ``ceil(c * P / N)`` salts or more. Its fact rows take a salt from a hash of the row
    (deterministic, so a retried task salts the same way); other rows get 0.
@@ -89,7 +90,8 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
         return (facts.withColumn(_SALT, F.coalesce(no_match, F.lit(0).cast("long")))
                 .join(dim.withColumn(_SALT, F.lit(0).cast("long")), [key, _SALT], how).drop(_SALT))
     spark = facts.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
     salted = [(k, min(salt_buckets or rows, max(math.ceil(rows * cores / total),
                                                 math.ceil(rows / ROWS_PER_TASK))))
               for k, rows in hot]
