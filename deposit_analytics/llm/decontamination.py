@@ -10,10 +10,11 @@ only the rarest words of each window are looked up:
 4. subtract each term's place in the item from its postings: terms of one
    occurrence then agree on where the item starts, which intersects their
    lists. With ``slop`` they may differ by a few words (proximity);
-5. for phrases, compare the item with the document's words at that place.
+5. for phrases, compare the item with the document's words at that place. Only
+   texts that an item may lie in are shuffled for that.
 
-Tasks skip other words with a bit map of fixed size, so what they receive
-does not grow with the benchmark. Words are compared by 64-bit hashes.
+Tasks skip other words and documents with bit maps of fixed size, so what they
+receive does not grow with the tables. Words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from deposit_analytics.sources.working import stored
+from deposit_analytics.llm.rows import ROW, with_row_key
 from deposit_analytics.llm.tokens import tokenize
 
 WINDOW = 10
@@ -149,7 +152,7 @@ def _complete(window: Column, found: Column, slop: int) -> Column:
 
 def matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             window: int = WINDOW, terms: int = TERMS, slop: int = 0) -> DataFrame:
-    """``doc, item_id, words, shift``: where an item may lie in a document.
+    """``doc, item, item_id, shift``: where an item may lie in a document.
 
     ``shift`` is the document position of the item's first word (negative
     if the document begins inside the item). With ``slop`` 0 the rarest words
@@ -169,9 +172,9 @@ def matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col:
              .select("doc", "item", "place", shift.alias("shift"), F.explode(groups).alias("_near"))
              .groupBy("doc", "item", "_near")
              .agg(F.collect_list(F.struct("place", "shift")).alias("found")))
-    return (found.join(chosen, "item")
+    return (found.join(chosen.select("item", "item_id", "windows"), "item")
             .where(F.exists("windows", lambda w: _complete(w, F.col("found"), slop)))
-            .select("doc", "item_id", "words", F.array_min("found.shift").alias("shift"))
+            .select("doc", "item", "item_id", F.array_min("found.shift").alias("shift"))
             .distinct())
 
 
@@ -204,43 +207,59 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     in lower case. Null or empty texts have none; items without words match
     nothing; items that repeat an id count as one. Empty tables are fine.
     """
-    hits = (matches(docs, item_words(items, item_id_col, item_text_col), id_col, text_col, window)
-            .groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("hits")))
-    hits = stored(hits, "contamination-candidates")  # a known size lets Spark broadcast a small one
+    words = item_words(items, item_id_col, item_text_col)
+    # An item's words are listed once per document, with all places it may lie at.
+    hits = stored(matches(docs, words, id_col, text_col, window)
+                  .groupBy("doc", "item", "item_id").agg(F.collect_list("shift").alias("shifts"))
+                  .join(words.select("item", "words"), "item")
+                  .groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "shifts"))
+                                      .alias("hits")), "contamination-candidates")
+    candidates = _sieve(hits.select(F.xxhash64("doc").alias("word")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The number of words of every text, and the text itself if it may be contaminated."""
+        for batch in batches:
+            sizes = [np.diff(tokens.bounds) for tokens in tokenize(batch.column(2))]
+            wanted = candidates[np.asarray(batch.column(1)).view(np.uint64)
+                                & np.uint64(len(candidates) - 1)]
+            text = pc.if_else(pa.array(wanted), batch.column(2), pa.scalar(None, batch.column(2).type))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.concatenate(sizes or [np.zeros(0, np.int64)])), text],
+                [id_col, "n_words", text_col])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.zeros(len(batch), np.int64)
             covered = np.zeros(len(batch), np.int64)
             found: list[list] = [[] for _ in range(len(batch))]
-            candidates = batch.column(2)
-            for tokens in tokenize(batch.column(1)):
-                for row, words in tokens.rows():
-                    sizes[row] = len(words)
-                    if not candidates[row].is_valid:
-                        continue
-                    mask = np.zeros(len(words), bool)
-                    for hit in candidates[row].as_py():
+            listed = batch.column(3)
+            rows = np.flatnonzero(np.asarray(listed.is_valid()))
+            for tokens in tokenize(batch.column(2).take(pa.array(rows))):
+                for place, document in tokens.rows():
+                    row, mask = rows[place], np.zeros(len(document), bool)
+                    for hit in listed[row].as_py():
                         item = np.array(hit["words"], np.int64).view(np.uint64)
-                        for start, end in _spans(words, item, hit["shift"], window):
-                            mask[start:end] = True
-                            found[row].append({"item_id": hit["item_id"], "first_word": start,
-                                               "n_words": end - start})
+                        for shift in hit["shifts"]:
+                            for start, end in _spans(document, item, shift, window):
+                                mask[start:end] = True
+                                found[row].append({"item_id": hit["item_id"], "first_word": start,
+                                                   "n_words": end - start})
                     covered[row] = mask.sum()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(covered), pa.array(found, pa.list_(
+                [batch.column(0), batch.column(1), pa.array(covered), pa.array(found, pa.list_(
                     pa.struct({"item_id": pa.string(), "first_word": pa.int64(),
                                "n_words": pa.int64()})))], [id_col, "n_words", "n_hit", "matches"])
 
-    schema = StructType([docs.schema[id_col], StructField("n_words", LongType()),
-                         StructField("n_hit", LongType()), StructField("matches", _MATCHES)])
-    texts = docs.select(id_col, text_col)
+    counted = StructType([docs.schema[id_col], StructField("n_words", LongType()),
+                          StructField(text_col, StringType())])
+    schema = StructType([*counted.fields[:2], StructField("n_hit", LongType()),
+                         StructField("matches", _MATCHES)])
+    texts = docs.select(id_col, F.xxhash64(id_col), text_col).mapInArrow(count, counted)
     return (texts.join(hits, texts[id_col].eqNullSafe(hits["doc"]), "left")
-            .select(id_col, text_col, "hits").mapInArrow(verify, schema))
+            .select(id_col, "n_words", text_col, "hits").mapInArrow(verify, schema))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without any window of a benchmark item; ids are unique."""
-    dirty = find_contamination(docs, items, id_col, text_col).where("n_hit > 0").select(id_col)
-    return docs.join(dirty, id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without any window of a benchmark item, whatever their ids."""
+    keyed = with_row_key(docs)
+    dirty = find_contamination(keyed, items, ROW, text_col).where("n_hit > 0").select(ROW)
+    return keyed.join(dirty, ROW, "left_anti").select(docs.columns)
