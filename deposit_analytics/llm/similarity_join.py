@@ -9,7 +9,7 @@ of sets:
    (a position of its MinHash signature), so similar sets tend to share some.
 2. A bucket with few sets is compared by brute force. A larger one is split by
    further sampled elements, again and again.
-3. Several independent runs bring the chance to miss a link below 0.1 %.
+3. Independent runs are repeated until a link is found with the target recall.
 
 A large bucket that splitting does not reduce is a family of near copies. Its
 sets are compared in blocks of bounded size, spread over tasks. Comparisons
@@ -20,6 +20,7 @@ throughout, however many documents have them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -30,16 +31,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, StructField, StructType)
 
 from deposit_analytics.sources.working import stored
+from deposit_analytics.llm.rows import ROW, with_row_key
 from deposit_analytics.llm.tokens import tokenize, windows
 from deposit_analytics.operators.graph import connected_components
 
 WORDS = 5
 SIMILARITY = 0.8
 SIGNATURE = 64
-#: Independent runs, and elements sampled at every split. At similarity 0.8 one
-#: run finds a pair with probability 0.94 at any depth, three with 0.9998.
-RUNS = 3
+#: Least share of the links at exactly the threshold that is found.
+RECALL = 0.999
+#: Elements sampled at every split.
 BRANCHES = 2
+#: Splits that large buckets may need; each halves a bucket at least.
+_DEPTH = 20
 BUCKET_SIZE = 200
 #: Sets of a family that are compared as one part; every two parts meet in a task.
 FAMILY_PART = 500
@@ -85,6 +89,18 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int = WORDS)
     return docs.select(id_col, text_col).mapInArrow(sign, schema)
 
 
+def runs_for(recall: float, similarity: float, branches: int = BRANCHES) -> int:
+    """Runs that find a pair of this similarity with probability ``recall``.
+
+    A pair stays together on a path with the probability of its similarity at
+    every split, and a run finds it if any path holds to the end.
+    """
+    found = 1.0
+    for _ in range(_DEPTH):
+        found = 1 - (1 - similarity * found) ** branches
+    return 1 if found >= recall else math.ceil(math.log(1 - recall) / math.log(1 - found))
+
+
 def _children(bucket: Column, branches: int) -> Column:
     """The buckets that a set enters from ``bucket``: one per element sampled
     there; all sets in the bucket sample the same signature positions."""
@@ -94,7 +110,7 @@ def _children(bucket: Column, branches: int) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(branches)), child))
 
 
-def leaf_buckets(sets: DataFrame, runs: int = RUNS, branches: int = BRANCHES,
+def leaf_buckets(sets: DataFrame, runs: int, branches: int = BRANCHES,
                  bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """``bucket, key, size``: the buckets to compare by brute force.
 
@@ -217,7 +233,7 @@ def _links(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    similarity: float = SIMILARITY, words: int = WORDS, runs: int = RUNS,
+                    similarity: float = SIMILARITY, words: int = WORDS, recall: float = RECALL,
                     bucket_size: int = BUCKET_SIZE, family_part: int = FAMILY_PART) -> DataFrame:
     """``<id>, class_id, n_links`` for every row of ``docs``.
 
@@ -225,19 +241,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_links`` the number of other documents at least ``similarity`` alike.
     Words are runs of digits, Latin letters and non-ASCII characters, A-Z in
     lower case. A null text, or one without words, is a class of its own without
-    links. Rows that repeat an id are separate documents. An empty table gives
-    an empty result; other columns are left out.
+    links. Rows that repeat an id are separate documents, and null is an id like
+    any other. An empty table gives an empty result; other columns are left out.
+    Links at the threshold are found with probability ``recall``, closer ones
+    more often.
     """
     signed = stored(signatures(docs, id_col, text_col, words), "signatures")
     sets = stored(signed.where("key IS NOT NULL").groupBy("key").agg(
         F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("copies"),
         F.first("signature").alias("signature")), "sets")
 
-    leaves = leaf_buckets(sets, runs, bucket_size=bucket_size)
+    leaves = leaf_buckets(sets, runs_for(recall, similarity), bucket_size=bucket_size)
     own_buckets = leaves.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
-    texts = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text"))
-    members = (sets.select("key", "first_id", "copies").join(own_buckets, "key")
-               .join(texts, "first_id").drop("first_id"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    members = sets.select("key", "first_id", "copies").join(own_buckets, "key")
     # Every two parts of a family form a block; other buckets are one part.
     count = F.when(F.col("size") <= bucket_size, 1).otherwise(
         F.ceil(F.col("size") / family_part)).cast("long")
@@ -246,8 +263,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .select("key", "bucket", "part", (F.least("part", "with") * (1 << 31)
                                                 + F.greatest("part", "with")).alias("block")))
+    # Texts come last, so they are shuffled twice only: to their blocks' rows, and to the blocks.
+    placed = blocks.join(members, "key")
     found = stored(
-        blocks.join(members, "key")
+        placed.join(texts, placed["first_id"].eqNullSafe(texts["id"]))
         .select("bucket", "block", "part", "key", "copies", "buckets", "text")
         .repartition("bucket", "block").sortWithinPartitions("bucket", "block")
         .mapInArrow(_compare_blocks(similarity, words), "key binary, links long, other binary"),
@@ -268,7 +287,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of every class; ids are unique."""
-    others = near_duplicates(docs, id_col, text_col).where(
-        F.col("class_id") != F.col(id_col)).select(id_col)
-    return docs.join(others, id_col, "left_anti")
+    """The document with the smallest id of every class of near copies.
+
+    One row stays of those that repeat this id; rows without an id give way to
+    others.
+    """
+    keyed = with_row_key(docs)
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), ROW)
+    members = (near_duplicates(keyed, ROW, text_col).where("n_links > 0")
+               .join(keyed.select(ROW, place.alias("place")), ROW))
+    members = stored(members.select(ROW, "class_id", "place"), "classes")
+    first = members.groupBy("class_id").agg(F.min("place").alias("place")).select(f"place.{ROW}")
+    return keyed.join(members.join(first, ROW, "left_anti"), ROW, "left_anti").select(docs.columns)
