@@ -6,9 +6,10 @@ document the log-ratio of its probabilities. The documents to keep are a
 sample without replacement with these ratios as weights, drawn by adding Gumbel
 noise to the logarithms and taking the highest sums.
 
-A few insults hardly change the probability of a long text that is otherwise
-good. Words that mark toxic documents are therefore weighed on their own, and
-a document that they make more likely toxic than not gets a negative weight.
+Toxic documents are set aside first, by a rule of its own: a few insults hardly
+change the probability of a long text that is otherwise good. Words that mark
+toxic documents are therefore weighed apart, and a document that they make
+more likely toxic than not gets no weight and is never drawn.
 
 The number kept is the number of documents that the target model explains
 better than the raw one, unless it is given.
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from deposit_analytics.operators.ranking import with_rank
+from deposit_analytics.llm.rows import ROW, with_row_key
 from deposit_analytics.llm.tokens import WORDS_AND_MARKS, Tokens, mix, tokenize
+from deposit_analytics.operators.ranking import with_rank
 
 BUCKET_BITS = 16
 #: Added to the counts of both models, after the raw ones are scaled to the size
@@ -35,9 +37,9 @@ BUCKET_BITS = 16
 SMOOTHING = 20.0
 #: Labelled documents that target text and toxic words are learned from, at most.
 MAX_LABELLED = 20_000
-#: Divides the log-ratios' noise: 1 samples in proportion to the ratios
-#: themselves, smaller values prefer high ratios more strictly.
-TEMPERATURE = 0.1
+#: Scales the noise: 1 samples in proportion to the ratios themselves, smaller
+#: values prefer high ratios more strictly.
+TEMPERATURE = 1.0
 #: Log-likelihood ratio (G) from which a word marks toxic text; chance alone
 #: reaches it for one word in 130,000.
 MARKER_G = 20.0
@@ -178,11 +180,8 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 def log_weights(docs: DataFrame, log_ratios: np.ndarray, toxic_words: ToxicWords,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``<id>, log_weight``: the log-ratio of every whole text; 0 if it has no words.
-
-    A text that is more likely toxic than not weighs at most its log-odds of
-    not being toxic, which are negative.
-    """
+    """``<id>, log_weight``: the log-ratio of every whole text; 0 if it has no
+    words, null if it is more likely toxic than not."""
     table = np.append(log_ratios, 0.0)  # bucket -1 adds nothing
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +191,8 @@ def log_weights(docs: DataFrame, log_ratios: np.ndarray, toxic_words: ToxicWords
                 first, bounds = tokens.first_row, tokens.bounds
                 total = np.concatenate([[0.0], np.cumsum(table[words] + table[pairs])])
                 ratio, toxic = total[bounds[1:]] - total[bounds[:-1]], toxic_words.log_odds(tokens)
-                weights[first:first + len(ratio)] = np.where(
-                    toxic > 0, np.minimum(ratio, -toxic), ratio)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights)],
+                weights[first:first + len(ratio)] = np.where(toxic > 0, np.nan, ratio)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, from_pandas=True)],
                                              [id_col, "log_weight"])
 
     return docs.select(id_col, text_col).mapInArrow(
@@ -204,7 +202,8 @@ def log_weights(docs: DataFrame, log_ratios: np.ndarray, toxic_words: ToxicWords
 def resample(weights: DataFrame, id_col: str = "doc_id", count: int | None = None,
              temperature: float = TEMPERATURE, seed: int = 0) -> DataFrame:
     """Add ``priority`` and ``selected`` to ``<id>, log_weight``: exactly
-    ``count`` rows (all, if there are fewer) with the highest priorities are selected.
+    ``count`` rows (all, if there are fewer) with the highest priorities are
+    selected, and none without a weight.
 
     The noise comes from a hash of the id, so the same rows are drawn whenever
     a task runs again, and rows that repeat an id share their noise.
@@ -215,7 +214,8 @@ def resample(weights: DataFrame, id_col: str = "doc_id", count: int | None = Non
     ranked, _ = with_rank(noisy, [F.desc("priority"), F.col(id_col)], "_rank", "priorities")
     if count is None:
         count = ranked.where("log_weight > 0").count()
-    return ranked.withColumn("selected", F.col("_rank") < count).drop("_rank")
+    chosen = (F.col("_rank") < count) & F.col("log_weight").isNotNull()
+    return ranked.withColumn("selected", chosen).drop("_rank")
 
 
 def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -228,3 +228,14 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ratios = fit_log_ratios(docs, labels, id_col, text_col)
     toxic_words = fit_toxic_words(docs, labels, id_col, text_col)
     return resample(log_weights(docs, ratios, toxic_words, id_col, text_col), id_col, count)
+
+
+def keep_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`select_quality` selects. Each row is drawn on
+    its own; rows that repeat an id share its labels, rows without one have none."""
+    keyed = with_row_key(docs)
+    by_row = labels.join(keyed.select(id_col, ROW), id_col).drop(id_col)
+    chosen = select_quality(keyed, by_row, ROW, text_col)
+    return keyed.join(chosen.where(~F.col("selected")).select(ROW), ROW, "left_anti").select(
+        docs.columns)
