@@ -20,8 +20,7 @@ from deposit_analytics.sources.working import stored
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that importance resampling selects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    rejected = quality.select_quality(docs, labels).where(~F.col("selected")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return quality.keep_quality(docs, labels)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
