@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from deposit_analytics.sources.working import stored
-from deposit_analytics.llm.rows import ROW, with_row_key
+from deposit_analytics.llm.rows import ROW, with_row_key, without_rows
 from deposit_analytics.llm.tokens import tokenize
 
 WINDOW = 10
@@ -261,5 +261,4 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without any window of a benchmark item, whatever their ids."""
     keyed = with_row_key(docs)
-    dirty = find_contamination(keyed, items, ROW, text_col).where("n_hit > 0").select(ROW)
-    return keyed.join(dirty, ROW, "left_anti").select(docs.columns)
+    return without_rows(keyed, find_contamination(keyed, items, ROW, text_col).where("n_hit > 0"))

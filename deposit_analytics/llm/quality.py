@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from deposit_analytics.llm.rows import ROW, with_row_key
+from deposit_analytics.llm.rows import ROW, with_row_key, without_rows
 from deposit_analytics.llm.tokens import WORDS_AND_MARKS, Tokens, mix, tokenize
 from deposit_analytics.operators.ranking import with_rank
 
@@ -237,5 +237,4 @@ def keep_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     keyed = with_row_key(docs)
     by_row = labels.join(keyed.select(id_col, ROW), id_col).drop(id_col)
     chosen = select_quality(keyed, by_row, ROW, text_col)
-    return keyed.join(chosen.where(~F.col("selected")).select(ROW), ROW, "left_anti").select(
-        docs.columns)
+    return without_rows(keyed, chosen.where(~F.col("selected")))

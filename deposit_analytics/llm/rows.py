@@ -25,3 +25,12 @@ def with_row_key(df: DataFrame) -> DataFrame:
         if not (error.getCondition() or "").startswith(("UNRESOLVED", "FIELD_NOT_FOUND")):
             raise
     return stored(df.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose keys are in ``dropped``.
+
+    The keys are written first: Spark then knows their size, and shuffles the
+    documents only if there are too many keys to broadcast.
+    """
+    return keyed.join(stored(dropped.select(ROW), "dropped-rows"), ROW, "left_anti").drop(ROW)

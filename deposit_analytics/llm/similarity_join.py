@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, StructField, StructType)
 
 from deposit_analytics.sources.working import stored
-from deposit_analytics.llm.rows import ROW, with_row_key
+from deposit_analytics.llm.rows import ROW, with_row_key, without_rows
 from deposit_analytics.llm.tokens import tokenize, windows
 from deposit_analytics.operators.graph import connected_components
 
@@ -298,4 +298,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                .join(keyed.select(ROW, place.alias("place")), ROW))
     members = stored(members.select(ROW, "class_id", "place"), "classes")
     first = members.groupBy("class_id").agg(F.min("place").alias("place")).select(f"place.{ROW}")
-    return keyed.join(members.join(first, ROW, "left_anti"), ROW, "left_anti").select(docs.columns)
+    return without_rows(keyed, members.join(first, ROW, "left_anti"))
