@@ -23,18 +23,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from deposit_analytics.sources.working import stored
+from deposit_analytics.llm.bit_maps import bit_map, may_hold
 from deposit_analytics.llm.rows import ROW, with_row_key, without_rows
 from deposit_analytics.llm.tokens import tokenize
 
 WINDOW = 10
 TERMS = 2
 _SIEVE_BITS = 22
+_DOCUMENT_SLOTS = 1 << 16
+#: Runs of digits, Latin letters and non-ASCII characters.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _MATCHES = ArrayType(StructType([StructField("item_id", StringType()),
                                  StructField("first_word", LongType()),
                                  StructField("n_words", LongType())]))
@@ -214,18 +217,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                   .join(words.select("item", "words"), "item")
                   .groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "shifts"))
                                       .alias("hits")), "contamination-candidates")
-    candidates = _sieve(hits.select(F.xxhash64("doc").alias("word")))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The number of words of every text, and the text itself if it may be contaminated."""
-        for batch in batches:
-            sizes = [np.diff(tokens.bounds) for tokens in tokenize(batch.column(2))]
-            wanted = candidates[np.asarray(batch.column(1)).view(np.uint64)
-                                & np.uint64(len(candidates) - 1)]
-            text = pc.if_else(pa.array(wanted), batch.column(2), pa.scalar(None, batch.column(2).type))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(sizes or [np.zeros(0, np.int64)])), text],
-                [id_col, "n_words", text_col])
+    candidates = bit_map(hits.select(F.xxhash64("doc").alias("code")), "code", _DOCUMENT_SLOTS)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,11 +241,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                     pa.struct({"item_id": pa.string(), "first_word": pa.int64(),
                                "n_words": pa.int64()})))], [id_col, "n_words", "n_hit", "matches"])
 
-    counted = StructType([docs.schema[id_col], StructField("n_words", LongType()),
-                          StructField(text_col, StringType())])
-    schema = StructType([*counted.fields[:2], StructField("n_hit", LongType()),
-                         StructField("matches", _MATCHES)])
-    texts = docs.select(id_col, F.xxhash64(id_col), text_col).mapInArrow(count, counted)
+    schema = StructType([docs.schema[id_col], StructField("n_words", LongType()),
+                         StructField("n_hit", LongType()), StructField("matches", _MATCHES)])
+    # Words are counted where the text is read; it only goes on if it may be contaminated.
+    text = F.col(text_col)
+    texts = docs.select(
+        id_col, F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.when(may_hold(candidates, F.xxhash64(id_col), _DOCUMENT_SLOTS), text).alias(text_col))
     return (texts.join(hits, texts[id_col].eqNullSafe(hits["doc"]), "left")
             .select(id_col, "n_words", text_col, "hits").mapInArrow(verify, schema))
 

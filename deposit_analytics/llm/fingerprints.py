@@ -28,13 +28,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deposit_analytics.llm.bit_maps import bit_map, may_hold
+
 #: Bits, log2(documents / documents with the term).
 LOWEST_IDF = 5.0
 HIGHEST_IDF = 8.0
 #: Every draw gives one subset per density: one in so many terms of the lexicon.
 DRAWS = 24
 ONE_TERM_IN = (8, 32, 128)
-_SLOTS = 1 << 14  # 64 bits each
+SLOTS = 1 << 14  # of the lexicon's bit map, 64 bits each
 _DIGITS = 6
 _BETWEEN = "."
 
@@ -50,14 +52,6 @@ def terms_of(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w)))
 
 
-def _slot(term: Column) -> Column:
-    return F.shiftrightunsigned(term, 6).bitwiseAND(_SLOTS - 1).cast("int")
-
-
-def _bit(term: Column) -> Column:
-    return term.bitwiseAND(63).cast("int")
-
-
 def learn_lexicon(docs: DataFrame, text_col: str = "text", lowest_idf: float = LOWEST_IDF,
                   highest_idf: float = HIGHEST_IDF) -> Column:
     """The terms of all ``docs`` in the band, as a constant array of 64-bit slots.
@@ -66,13 +60,9 @@ def learn_lexicon(docs: DataFrame, text_col: str = "text", lowest_idf: float = L
     """
     terms = docs.select(F.explode(terms_of(F.col(text_col))).alias("term"))
     idf = F.log2(F.lit(float(docs.count())) / F.col("documents"))
-    slots = (terms.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-             .where(idf.between(lowest_idf, highest_idf))
-             .groupBy(_slot(F.col("term")).alias("slot"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(term & 63 AS INT))")).alias("bits")).collect())
-    bits = dict(map(tuple, slots))
-    return F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(_SLOTS))), ",").cast(
-        "array<bigint>")
+    known = (terms.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+             .where(idf.between(lowest_idf, highest_idf)))
+    return bit_map(known, "term", SLOTS)
 
 
 def fingerprint(text: Column, lexicon: Column) -> Column:
@@ -84,7 +74,7 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
     hash at all.
     """
     def known(terms: Column) -> Column:
-        return F.filter(terms, lambda t: F.getbit(F.get(lexicon, _slot(t)), _bit(t)) == 1)
+        return F.filter(terms, lambda t: may_hold(lexicon, t, SLOTS))
 
     def digest(terms: Column) -> Column:
         code = F.substring(F.lpad(F.hex(F.xxhash64(terms)), 16, "0"), -_DIGITS, _DIGITS)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deposit_analytics.llm import fingerprints, hard_negatives, periodic_runs
+from deposit_analytics.llm.bit_maps import may_hold
 from tests.llm.test_text_operations import ODD_TEXTS, documents, sentence
 
 
@@ -44,8 +45,7 @@ def test_lexicon_holds_the_terms_of_the_band(spark):
     texts = [" ".join(f"T{n}" for n in range(1, 65) if i < n) for i in range(64)]
     lexicon = fingerprints.learn_lexicon(documents(spark, texts), lowest_idf=2, highest_idf=4)
     terms = spark.range(1, 65).select("id", F.xxhash64(F.concat(F.lit("t"), F.col("id"))).alias("t"))
-    known = terms.where(F.getbit(F.get(lexicon, fingerprints._slot(F.col("t"))),
-                                 fingerprints._bit(F.col("t"))) == 1)
+    known = terms.where(may_hold(lexicon, F.col("t"), fingerprints.SLOTS))
     assert {r.id for r in known.collect()} == set(range(4, 17))
 
 
