@@ -405,7 +405,7 @@ def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep payer inflow totals current as ledger files stream in."""
-    root = output_root(spark, "deposit-totals-stream", tables_dir)
+    root = output_root(spark, "deposit-totals-changes", tables_dir)
     return ledger_streams.streaming_deposit_totals(_ledger_stream(spark, tables_dir),
                                                    f"{root}/table", f"{root}/checkpoint",
                                                    state_partitions=_state_partitions(spark))
@@ -413,7 +413,7 @@ def streaming_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep per payer and month transaction counts current as ledger files stream in."""
-    root = output_root(spark, "monthly-activity-stream", tables_dir)
+    root = output_root(spark, "monthly-activity-changes", tables_dir)
     return ledger_streams.streaming_monthly_activity(_ledger_stream(spark, tables_dir),
                                                      f"{root}/table", f"{root}/checkpoint",
                                                      state_partitions=_state_partitions(spark))
@@ -421,7 +421,7 @@ def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFram
 
 def streaming_dormancy_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the set of dormant live plans current as inflows stream in."""
-    root = output_root(spark, "dormancy-alerts-stream", tables_dir)
+    root = output_root(spark, "dormancy-alerts-changes", tables_dir)
     return ledger_streams.streaming_dormancy_alerts(_ledger_stream(spark, tables_dir),
                                                     read_table(spark, tables_dir, PLANS),
                                                     f"{root}/table", f"{root}/checkpoint",

@@ -99,14 +99,14 @@ def last_inflow_date(ledger: DataFrame) -> DataFrame:
             .agg(F.max("transaction_date").cast("date").alias("last_transaction_date")))
 
 
-def plan_inactivity(plans: DataFrame, ledger: DataFrame,
+def plan_inactivity(plans: DataFrame, ledger: DataFrame | None = None,
                     as_of: dt.date | str | None = None,
                     last: DataFrame | None = None) -> DataFrame:
     """Days since each live plan last received money, or since creation if never.
 
     Inflows dated after ``as_of`` still count (giving a negative age); the
-    date only replaces "today". NULL when neither date is known. ``last`` may
-    supply a precomputed per-plan aggregate with ``plan_id`` and
+    date only replaces "today". NULL when neither date is known. Instead of the
+    ledger, ``last`` may supply a precomputed per-plan aggregate with ``plan_id`` and
     ``last_transaction_date``; its other columns are carried through.
     """
     if last is None:
@@ -121,8 +121,9 @@ def plan_inactivity(plans: DataFrame, ledger: DataFrame,
     )
 
 
-def dormant(plans: DataFrame, ledger: DataFrame, as_of: dt.date | str | None = None,
-            idle_days: int = 365, last: DataFrame | None = None) -> DataFrame:
+def dormant(plans: DataFrame, ledger: DataFrame | None = None,
+            as_of: dt.date | str | None = None, idle_days: int = 365,
+            last: DataFrame | None = None) -> DataFrame:
     """Live plans idle for strictly more than ``idle_days`` (unsorted)."""
     return (plan_inactivity(plans, ledger, as_of, last)
             .where(F.col("inactivity_days") > idle_days))

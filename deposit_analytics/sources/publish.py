@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deposit_analytics.sources.working import nothing_written_yet
+
 _MARKERS = "_published"
 
 
@@ -64,8 +66,10 @@ def current_version(spark: SparkSession, root: str) -> str | None:
                    .option("recursiveFileLookup", "true")
                    .json(f"{root}/{_MARKERS}"))
         latest = markers.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_written_yet(error):
+            return None
+        raise
     return f"{root}/{latest}" if latest else None
 
 

@@ -33,16 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deposit_analytics.sources.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
+from deposit_analytics.sources.working import nothing_written_yet
 
 _DATA = "data"
 _LOG = "_applied"
 BATCHES_PER_COMMIT = 366
 
 
-def _nothing_written_yet(error: AnalysisException) -> bool:
-    return error.getCondition() == "PATH_NOT_FOUND"
-
-
 def applied_batches(spark: SparkSession, target_root: str) -> set[dt.date]:
     """Days already merged into the dataset at ``target_root``."""
     try:
@@ -50,7 +47,7 @@ def applied_batches(spark: SparkSession, target_root: str) -> set[dt.date]:
                .json(f"{target_root.rstrip('/')}/{_LOG}"))
         return {row[0] for row in log.distinct().collect()}
     except AnalysisException as error:
-        if _nothing_written_yet(error):
+        if nothing_written_yet(error):
             return set()
         raise
 
@@ -59,7 +56,7 @@ def _stored(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/{_DATA}")
     except AnalysisException as error:
-        if _nothing_written_yet(error):
+        if nothing_written_yet(error):
             return None
         raise
 

@@ -10,24 +10,28 @@ restarting at any point neither loses nor repeats a record:
   transaction id, whose state remembers every id seen however late a copy
   arrives (no watermark, because copies may come arbitrarily late);
 * aggregates live in Spark's state store, so each micro-batch emits the new
-  running value of every key it touched (update mode), and the maintained
-  table is set to those values (:class:`KeyedTable`);
+  running value of every key it touched (update mode). Only those rows are
+  appended to the maintained table, marked with their batch, and readers take
+  the newest row of each key (:func:`newest_rows`). A replayed batch appends
+  the same values again, which changes nothing;
 * the ingest job writes through the file sink, whose commit log makes each
   micro-batch visible exactly once.
+
+A maintained table belongs to its checkpoint: start both anew, or neither.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deposit_analytics.functions.dates import as_of_literal, days_between
 from deposit_analytics.functions.money import kobo_to_naira
-from deposit_analytics.operators.plans import live_plans
+from deposit_analytics.operators.plans import dormant
 from deposit_analytics.sources.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
-from deposit_analytics.streaming.keyed_table import KEEP, KeyedTable
+from deposit_analytics.sources.working import nothing_written_yet
 
 
 def ledger_stream(spark: SparkSession, source_dir: str,
@@ -92,93 +96,83 @@ def stream_ledger_ingest(stream: DataFrame, target: str, checkpoint: str,
     return stream.sparkSession.read.parquet(target).select(*LEDGER_COLUMNS)
 
 
-def streaming_deposit_totals(stream: DataFrame, table_root: str, checkpoint: str,
-                             available_now: bool = True, buckets: int | None = None,
+def newest_rows(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current row of each key in the maintained table at ``table``.
+
+    ``schema`` lists the keys and values. NULL is a key like any other. Before
+    the first batch has been written the table is empty.
+    """
+    try:
+        rows = spark.read.schema(f"{schema}, batch bigint").parquet(table)
+    except AnalysisException as error:
+        if nothing_written_yet(error):
+            return spark.createDataFrame([], schema)
+        raise
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*keys, "newest.*")
+
+
+def _maintain(aggregated: DataFrame, table: str, schema: str, keys: list[str], checkpoint: str,
+              available_now: bool, state_partitions: int | None) -> DataFrame:
+    """Append each micro-batch's changed rows of a streaming aggregate to ``table``
+    and return the table's current rows."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
+
+    spark = aggregated.sparkSession
+    _run(spark, aggregated.writeStream.outputMode("update").foreachBatch(append),
+         checkpoint, available_now, state_partitions)
+    return newest_rows(spark, table, schema, keys)
+
+
+def streaming_deposit_totals(stream: DataFrame, table: str, checkpoint: str,
+                             available_now: bool = True,
                              state_partitions: int | None = None) -> DataFrame:
     """Maintain each payer's inflow total (naira) as ledger records stream in."""
-    table = KeyedTable(table_root, ["owner_id"], ["owner_id", "total_deposits"], buckets)
     totals = (stream.where(F.col("confirmed_amount") > 0)
               .dropDuplicates(["id"])
               .groupBy("owner_id")
-              .agg(F.sum("confirmed_amount").alias("kobo")))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch.select("owner_id", kobo_to_naira("kobo").alias("total_deposits")),
-                    batch_id)
-
-    _run(stream.sparkSession, totals.writeStream.outputMode("update").foreachBatch(merge),
-         checkpoint, available_now, state_partitions)
-    spark = stream.sparkSession
-    schema = "owner_id bigint, total_deposits decimal(20,2)"
-    return table.read(spark, spark.createDataFrame([], schema).schema)
+              .agg(kobo_to_naira(F.sum("confirmed_amount")).alias("total_deposits")))
+    return _maintain(totals, table, "owner_id bigint, total_deposits decimal(20,2)", ["owner_id"],
+                     checkpoint, available_now, state_partitions)
 
 
-def streaming_monthly_activity(stream: DataFrame, table_root: str, checkpoint: str,
-                               available_now: bool = True, buckets: int | None = None,
+def streaming_monthly_activity(stream: DataFrame, table: str, checkpoint: str,
+                               available_now: bool = True,
                                state_partitions: int | None = None) -> DataFrame:
     """Maintain transaction counts per payer and calendar month as records stream in.
 
     No month is ever closed: a late record updates its month however late
     it arrives, because the counts are unbounded state keyed by month.
     """
-    keys = ["owner_id", "txn_year", "txn_month"]
-    table = KeyedTable(table_root, keys, [*keys, "txn_count"], buckets)
     counts = (stream.dropDuplicates(["id"])
               .groupBy("owner_id",
                        F.year("transaction_date").alias("txn_year"),
                        F.month("transaction_date").alias("txn_month"))
               .agg(F.count(F.lit(1)).alias("txn_count")))
+    return _maintain(counts, table,
+                     "owner_id bigint, txn_year int, txn_month int, txn_count bigint",
+                     ["owner_id", "txn_year", "txn_month"],
+                     checkpoint, available_now, state_partitions)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, batch_id)
-
-    _run(stream.sparkSession, counts.writeStream.outputMode("update").foreachBatch(merge),
-         checkpoint, available_now, state_partitions)
-    spark = stream.sparkSession
-    schema = "owner_id bigint, txn_year int, txn_month int, txn_count bigint"
-    return table.read(spark, spark.createDataFrame([], schema).schema)
 
-
-def streaming_dormancy_alerts(stream: DataFrame, plans: DataFrame, table_root: str,
-                              checkpoint: str, as_of: dt.date | str | None = None,
-                              idle_days: int = 365, available_now: bool = True,
-                              buckets: int | None = None,
+def streaming_dormancy_alerts(stream: DataFrame, plans: DataFrame, table: str, checkpoint: str,
+                              as_of: dt.date | str | None = None, idle_days: int = 365,
+                              available_now: bool = True,
                               state_partitions: int | None = None) -> DataFrame:
     """Maintain the dormant live plans as inflows stream in.
 
-    The stream keeps each plan's latest inflow date (``max``, so an older
-    late inflow never moves it back). Every micro-batch re-evaluates only the
-    plans whose latest inflow changed: a plan leaves the alert table when
-    money arrives and enters it when its latest inflow is old enough. The
-    table starts from all live plans aged from their creation date.
+    The table keeps each plan's latest inflow date (``max``, so an older late
+    inflow never moves it back). The alerts are the live plans whose latest
+    inflow, or creation if they have none, is more than ``idle_days`` before
+    ``as_of``: a plan leaves them with the batch that brings it money. Plans
+    that were opened, closed or reopened since the last run count as they
+    now stand in ``plans``.
     """
-    columns = ["plan_id", "owner_id", "type", "last_transaction_date", "inactivity_days"]
-    table = KeyedTable(table_root, ["plan_id"], columns, buckets)
-    live = live_plans(plans)
     latest = (stream.where((F.col("confirmed_amount") > 0) & F.col("transaction_date").isNotNull())
               .groupBy("plan_id")
               .agg(F.max(F.col("transaction_date").cast("date")).alias("last_transaction_date")))
-
-    def evaluate(with_last: DataFrame) -> DataFrame:
-        since = F.coalesce(F.col("last_transaction_date"), F.col("created_at").cast("date"))
-        aged = with_last.withColumn("inactivity_days", days_between(since, as_of_literal(as_of)))
-        return aged.select(*columns, F.coalesce(F.col("inactivity_days") > idle_days,
-                                                F.lit(False)).alias(KEEP))
-
-    seed = evaluate(live.withColumn("last_transaction_date", F.lit(None).cast("date")))
-    seed = seed.where(F.col(KEEP)).drop(KEEP)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = evaluate(live.join(batch, "plan_id", "inner"))
-        table.apply(changed, batch_id, seed=seed)
-
-    _run(stream.sparkSession, latest.writeStream.outputMode("update").foreachBatch(merge),
-         checkpoint, available_now, state_partitions)
-    spark = stream.sparkSession
-    if available_now and not table.has_versions(spark):
-        # No inflow has arrived yet: the alerts are the never-funded live plans.
-        table.apply(evaluate(live.withColumn("last_transaction_date", F.lit(None).cast("date"))
-                             ).where(F.lit(False)), 0, seed=seed)
-    schema = ("plan_id bigint, owner_id bigint, type string, last_transaction_date date, "
-              "inactivity_days bigint")
-    return table.read(spark, spark.createDataFrame([], schema).schema)
+    last = _maintain(latest, table, "plan_id bigint, last_transaction_date date", ["plan_id"],
+                     checkpoint, available_now, state_partitions)
+    return dormant(plans, as_of=as_of, idle_days=idle_days, last=last)

@@ -8,6 +8,7 @@ tables must then equal the batch definitions over the whole ledger.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -18,11 +19,10 @@ from deposit_analytics import jobs
 from deposit_analytics.operators import ledger as ledger_ops
 from deposit_analytics.plans import dormancy
 from deposit_analytics.sources import loads
-from deposit_analytics.sources.schemas import LEDGER_COLUMNS
+from deposit_analytics.sources.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from deposit_analytics.sources.tables import read_table, read_tables
 from deposit_analytics.streaming import ledger_streams
-from deposit_analytics.streaming.keyed_table import KEEP, KeyedTable
-from tests.conftest import assert_same_rows, data_dir, run_sql
+from tests.conftest import assert_same_rows, data_dir, frame, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -87,22 +87,42 @@ def test_streams_survive_restart(spark, arriving):
         assert_same_rows(again[name], rows, columns)
 
 
-def test_keyed_table_replays_and_keeps_its_layout(spark):
-    root = tempfile.mkdtemp(prefix="deposit-analytics-keyed-")
-    schema = "k long, v long"
-    table = KeyedTable(root, ["k"], ["k", "v"], buckets=4)
-    table.apply(spark.createDataFrame([(1, 10), (2, 20), (None, 5)], schema), 0)
-    # Version 1 sets key 1, deletes key 2 and leaves the NULL key alone.
-    changes = spark.createDataFrame([(1, 11, True), (2, 0, False)], f"{schema}, {KEEP} boolean")
-    table.apply(changes, 1)
-    # A replay of version 1 with different content must not rewrite it.
-    table.apply(spark.createDataFrame([(1, 99)], schema), 1)
-    reopened = KeyedTable(root, ["k"], ["k", "v"], buckets=32)
-    reopened.apply(spark.createDataFrame([(3, 30)], schema), 2)
-    assert reopened.buckets == 4
-    rows = sorted(reopened.read(spark, spark.createDataFrame([], schema).schema).collect(),
-                  key=lambda r: (r.k is None, r.k))
-    assert [(r.k, r.v) for r in rows] == [(1, 11), (3, 30), (None, 5)]
+def test_newest_rows_of_a_maintained_table(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), "k bigint, v bigint"
+    assert ledger_streams.newest_rows(spark, table, schema, ["k"]).count() == 0
+    batches = [(0, [(1, 10), (2, 20), (None, 5)]), (1, [(1, 11), (3, None)]), (1, [(1, 11), (3, None)]),
+               (10, [(2, 21)]), (9, [(2, 22)])]  # batch 1 is written twice
+    for number, rows in batches:
+        spark.createDataFrame([(*r, number) for r in rows], f"{schema}, batch bigint").write.mode(
+            "append").parquet(table)
+    rows = ledger_streams.newest_rows(spark, table, schema, ["k"]).collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, 11), (2, 21), (3, None), (None, 5)]
+
+
+def test_a_replayed_or_small_batch_writes_only_its_changes(spark, tmp_path):
+    source, table, progress = (str(tmp_path / name) for name in ("source", "table", "progress"))
+
+    def deliver(*payments):
+        frame(spark, LEDGER_SCHEMA, [
+            {"id": i, "owner_id": owner, "confirmed_amount": kobo, "created_on": dt.datetime(2024, 1, 1)}
+            for i, owner, kobo in payments]).coalesce(1).write.mode("append").parquet(source)
+
+    def totals():
+        stream = ledger_streams.ledger_stream(spark, source)
+        rows = ledger_streams.streaming_deposit_totals(stream, table, progress).collect()
+        return {r.owner_id: int(r.total_deposits * 100) for r in rows}
+
+    deliver(*((i, i, 100) for i in range(50)))
+    assert totals() == {i: 100 for i in range(50)}
+    deliver((100, 7, 25), (3, 3, 100))  # the second is a repeated delivery
+    assert totals()[7] == 125
+    written = spark.read.parquet(table)
+    assert [r.owner_id for r in written.where("batch = 1").collect()] == [7]
+    # A run that stopped after writing, before its commit was logged, repeats the batch.
+    (tmp_path / "progress" / "commits" / "1").unlink()
+    (tmp_path / "progress" / "commits" / ".1.crc").unlink(missing_ok=True)
+    assert totals() == {i: 125 if i == 7 else 100 for i in range(50)}
+    assert written.sparkSession.read.parquet(table).where("batch = 1").count() == 2
 
 
 def test_jobs_read_a_ledger_stored_as_a_folder(spark, tmp_path):
