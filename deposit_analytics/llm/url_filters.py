@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 127  # a host name has no more labels
+MAX_LABELS = 127  # a domain name has no more labels, so no longer one can be listed
 # Scheme, user name and host; the host ends before a port, path, query or fragment.
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^/?#\\:\s]*)"
 
@@ -47,9 +47,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def _parent_domains(host: Column) -> Column:
-    """The host itself and every domain above it."""
+    """The host itself and every domain above it that is short enough to exist."""
     labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(MAX_LABELS))),
+    first = F.greatest(F.size(labels) - MAX_LABELS + 1, F.lit(1))
+    return F.transform(F.sequence(first, F.size(labels)),
                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
@@ -65,26 +66,26 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url
     once, however many captures it has. Intervals are spread by month, which
     lets the join match on equal keys and keeps long histories apart.
     """
-    added = ("host", "blocked", "listed_domain", "category", "valid_from")
-    keyed = (captures.drop(*[c for c in added if c not in (url_col, fetched_col)])
-             .withColumn("host", host_of(F.col(url_col)))
-             .withColumn("_day", F.to_date(fetched_col)))
-    visits = keyed.select("host", "_day").where("host IS NOT NULL AND _day IS NOT NULL").distinct()
+    host, day = host_of(captures[url_col]), F.to_date(captures[fetched_col])
+    visits = (captures.select(host.alias("host"), day.alias("day"))
+              .where("host IS NOT NULL AND day IS NOT NULL").distinct())
     looked_up = (visits.withColumn("domain", F.explode(_parent_domains(F.col("host"))))
-                 .withColumn("_month", F.trunc("_day", "month")))
-    last_day = visits.agg(F.max("_day")).first()[0]
+                 .withColumn("month", F.trunc("day", "month")))
+    last_day = visits.agg(F.max("day")).first()[0]
     until = F.coalesce(F.date_sub("valid_to", 1), F.lit(last_day))
     by_month = (validity_intervals(entries).where(F.col("valid_from") <= until)
-                .withColumn("_month", F.explode(F.sequence(
+                .withColumn("month", F.explode(F.sequence(
                     F.trunc("valid_from", "month"), F.trunc(until, "month"),
                     F.expr("INTERVAL 1 MONTH")))))
-    active = (F.col("valid_from") <= F.col("_day")) & (
-        F.col("valid_to").isNull() | (F.col("_day") < F.col("valid_to")))
-    verdicts = (looked_up.join(by_month, ["domain", "_month"]).where(active)
-                .groupBy("host", "_day")
+    active = (F.col("valid_from") <= F.col("day")) & (
+        F.col("valid_to").isNull() | (F.col("day") < F.col("valid_to")))
+    verdicts = (looked_up.join(by_month, ["domain", "month"]).where(active)
+                .groupBy("host", "day")
                 .agg(F.min(F.struct((-F.length("domain")).alias("specific"), "category", "domain",
-                                    "valid_from")).alias("_hit")))
-    return keyed.join(verdicts, ["host", "_day"], "left").select(
-        *[c for c in keyed.columns if c not in ("host", "_day")], "host",
-        F.col("_hit").isNotNull().alias("blocked"), F.col("_hit.domain").alias("listed_domain"),
-        F.col("_hit.category").alias("category"), F.col("_hit.valid_from").alias("valid_from"))
+                                    "valid_from")).alias("hit")))
+    hit = verdicts["hit"]
+    added = {"host": host, "blocked": hit.isNotNull(), "listed_domain": hit["domain"],
+             "category": hit["category"], "valid_from": hit["valid_from"]}
+    return captures.join(verdicts, (verdicts["host"] == host) & (verdicts["day"] == day), "left").select(
+        *[captures[f"`{c}`"] for c in captures.columns if c not in added],
+        *[column.alias(name) for name, column in added.items()])

@@ -16,7 +16,8 @@ import re
 import uuid
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -29,6 +30,8 @@ FILE_BYTES = 128 << 20
 MIN_REVISIT_BYTES = 100
 MAX_HEADER_BYTES = 1 << 20
 BLOCK = 1 << 18
+#: Unpacked bytes up to which a gzip member is unpacked once instead of twice.
+SMALL_MEMBER = 4 << 20
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _PLAIN_START = re.compile(rb"WARC/1\.")
 _VERSION = re.compile(rb"WARC/1\.[01]\r?\n")
@@ -134,16 +137,44 @@ def _check_digest(declared: str, payload: bytes) -> None:
 
 
 class _Source:
-    """Random access to a file, or to a decompressed member, by offset."""
+    """Random access to a file, or to bytes in memory, by offset."""
 
-    def __init__(self, handle=None, data: bytes | None = None):
-        self.handle, self.data = handle, data
-        self.size = len(data) if data is not None else handle.size()
+    def __init__(self, handle=None, data: bytes = b""):
+        self.handle, self.held, self.start = handle, data, 0
+        self.size = handle.size() if handle else len(data)
 
     def read(self, offset: int, count: int) -> bytes:
-        if self.data is not None:
-            return self.data[offset:offset + count]
-        return self.handle.read_at(max(0, min(count, self.size - offset)), offset)
+        count = min(count, self.size - offset)
+        if count <= 0:
+            return b""
+        if not self.start <= offset <= offset + count <= self.start + len(self.held):
+            # Small records follow each other, so what comes next is read along.
+            ahead = min(max(count, 4 * BLOCK), self.size - offset)
+            self.held, self.start = self.handle.read_at(ahead, offset), offset
+        return self.held[offset - self.start:offset - self.start + count]
+
+    def forget(self, offset: int) -> None:
+        """Nothing before ``offset`` will be read again."""
+
+
+class _Member(_Source):
+    """The first ``size`` unpacked bytes of a large gzip member, unpacked as far
+    as they are read and held from the current record on."""
+
+    def __init__(self, source: _Source, offset: int, size: int):
+        self.pieces, self.size = _unpacked(source, offset), size
+        self.held, self.start = bytearray(), 0
+
+    def read(self, offset: int, count: int) -> bytes:
+        stop = min(offset + count, self.size)
+        while self.start + len(self.held) < stop:
+            self.held += next(self.pieces)[0]
+        return bytes(self.held[offset - self.start:max(offset, stop) - self.start])
+
+    def forget(self, offset: int) -> None:
+        dropped = min(offset - self.start, len(self.held))
+        del self.held[:dropped]
+        self.start += dropped
 
 
 def _plain_record(source: _Source, offset: int) -> tuple[int, dict]:
@@ -200,18 +231,24 @@ def _output_before_error(unpack, piece: bytes) -> bytes:
     return b"".join(parts)
 
 
-def _unpack(source: _Source, offset: int) -> tuple[int, bytes, bool]:
-    """Where the gzip member at ``offset`` ends, its content, and whether it is whole."""
-    unpack, parts, at = zlib.decompressobj(31), [], offset
-    while not unpack.eof and at < source.size:
-        piece, before = source.read(at, BLOCK), unpack.copy()
+def _unpacked(source: _Source, offset: int) -> Iterator[tuple[bytes, int, bool]]:
+    """The content of the gzip member at ``offset`` in pieces of at most ``BLOCK``
+    bytes, each with where its packed form ends and whether the member ends there."""
+    unpack, at, piece, out = zlib.decompressobj(31), offset, b"", b""
+    while not unpack.eof:
+        if not piece and len(out) < BLOCK:
+            piece = source.read(at, BLOCK)
+            if not piece:
+                return
+            at += len(piece)
+        before = unpack.copy()
         try:
-            parts.append(unpack.decompress(piece))
+            out = unpack.decompress(piece, BLOCK)
         except zlib.error:
-            parts.append(_output_before_error(before, piece))
-            break
-        at += len(piece)
-    return at - len(unpack.unused_data), b"".join(parts), unpack.eof
+            yield _output_before_error(before, piece), at, False
+            return
+        piece = unpack.unconsumed_tail
+        yield out, at - len(piece) - len(unpack.unused_data), unpack.eof
 
 
 def _packed_end(source: _Source, offset: int, count: int) -> int:
@@ -225,41 +262,52 @@ def _packed_end(source: _Source, offset: int, count: int) -> int:
     return at - len(unpack.unconsumed_tail)
 
 
-def _without_echoes(rows: list[dict]) -> list[dict]:
+def _without_echoes(rows: Iterable[dict]) -> Iterator[dict]:
     """``rows`` of a broken member without repeated records: damaged bytes may
     unpack to copies of what came before them."""
-    kept, seen = [], set()
+    seen = set()
     for row in rows:
         key = (row.get("record_id"), row.get("record_type"), row.get("payload_digest"))
         if "gap" in row or key not in seen:
-            kept.append(row)
+            yield row
         seen.add(key)
-    return kept
 
 
-def _records_at(source: _Source, offset: int) -> tuple[int, list[dict], bool]:
+def _records_at(source: _Source, offset: int) -> tuple[int, Iterable[dict], bool]:
     """The records of the gzip member or the plain record at ``offset``, where
     they end, and whether the member is whole.
 
     Gaps between the records of a member are among them. A broken member with a
     single record is damaged as a whole, since its checksum was that record's.
+    A first pass over a member finds its end; only a small one is kept from it,
+    a larger one is unpacked again record by record.
     """
     if source.read(offset, 2) != b"\x1f\x8b":
         end, record = _plain_record(source, offset)
         return end, [record], True
-    end, content, whole = _unpack(source, offset)
-    rows = list(salvage(_Source(data=content), packed=False))
-    if not whole:
-        rows = _without_echoes(rows)
-        while rows and "gap" in rows[-1]:
-            rows.pop()  # belongs to the gap that follows
-        if len(rows) == 1 and rows[0]["length"] == len(content):
-            raise DamagedRecord("gzip")
-    if all("gap" in row for row in rows) and (rows or not whole):
-        raise DamagedRecord(rows[0]["gap"] if whole else "gzip")
-    if not whole:
-        end = _packed_end(source, offset, rows[-1]["offset"] + rows[-1]["length"])
-    return end, rows, whole
+    end, size, whole, small = offset, 0, False, bytearray()
+    for piece, end, whole in _unpacked(source, offset):
+        size += len(piece)
+        if size <= SMALL_MEMBER:
+            small += piece
+
+    def rows(count: int) -> Iterator[dict]:
+        return salvage(_Source(data=bytes(small[:count])) if size <= SMALL_MEMBER
+                       else _Member(source, offset, count), packed=False)
+
+    if whole:
+        found = rows(size)
+        first = list(islice(found, 2))  # a gap is followed by a record, if by anything
+        if len(first) == 1 and "gap" in first[0]:
+            raise DamagedRecord(first[0]["gap"])
+        return end, chain(first, found), True
+    reach = records = 0
+    for row in _without_echoes(rows(size)):
+        if "gap" not in row:
+            records, reach, length = records + 1, row["offset"] + row["length"], row["length"]
+    if not records or length == size:
+        raise DamagedRecord("gzip")
+    return _packed_end(source, offset, reach), _without_echoes(rows(reach)), False
 
 
 def _next_start(source: _Source, offset: int, start: re.Pattern = _RECORD_START) -> int:
@@ -283,6 +331,7 @@ def salvage(source: _Source, packed: bool = True) -> Iterator[dict]:
     """
     offset, gap, reason = 0, None, ""
     while offset < source.size:
+        source.forget(offset)
         try:
             if packed:
                 end, rows, whole = _records_at(source, offset)
@@ -312,8 +361,9 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = False)
 
     A row with ``gap`` set tells which check failed and the ``length`` bytes
     quarantined from ``offset``; all its other fields are null. ``folder``
-    names the file system (any URI on it). Each archive is read by one task, a
-    record at a time; payloads are only returned on request. Missing files fail
+    names the file system (any URI on it). Each archive is read by one task, which
+    holds one record at a time, also of archives packed as a single gzip member (a
+    record whose damaged length claims more is held as far as it claims); payloads are only returned on request. Missing files fail
     the job, empty ones have no records.
     """
     names = [part.split()[0] for part in RECORDS.split(", ")]

@@ -7,10 +7,12 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
+import pyarrow.fs as pafs
 import pytest
 
-from deposit_analytics.llm import url_filters, warc
+from deposit_analytics.llm import jobs, url_filters, warc
 
 
 def day(text):
@@ -76,6 +78,60 @@ def test_a_broken_member_gives_the_records_before_the_damage(overwrite):
     assert rows[3]["offset"] + rows[3]["length"] == len(broken)
 
 
+def test_a_member_larger_than_the_memory_it_may_use(tmp_path):
+    """One gzip member of 200 MB is read while holding a few records."""
+    path = tmp_path / "large.warc.gz"
+    count, noise = 200, random.Random(5).randbytes(1 << 14)
+    with gzip.open(path, "wb", compresslevel=1) as out:
+        for i in range(count):
+            data = record(i, b"%d " % i + noise * 64)
+            out.write(data if i != 50 else data[:900] + b"?" + data[901:])  # made-up damage
+    tracemalloc.start()
+    with pafs.LocalFileSystem().open_input_file(str(path)) as handle:
+        ids = [r.get("record_id", r.get("gap")) for r in warc.salvage(warc._Source(handle))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == ["payload digest" if i == 50 else f"urn:page:{i}" for i in range(count)]
+    assert peak < 30 << 20
+
+
+def test_a_large_broken_member_gives_the_records_before_the_damage(monkeypatch):
+    monkeypatch.setattr(warc, "SMALL_MEMBER", 1000)
+    test_a_broken_member_gives_the_records_before_the_damage(False)
+    test_a_broken_member_gives_the_records_before_the_damage(True)
+    test_one_bad_record_leaves_the_others_of_its_member()
+    test_salvage_continues_after_damage(gzip.compress)
+
+
+def test_page_archive_job(spark, tmp_path, monkeypatch):
+    long = "page " * 30
+    html = {4: long, 2: long, 9: "short", 3: "short", 5: None, 7: long + "é"}
+    spark.createDataFrame([(i, f"http://a/{i}", text) for i, text in html.items()],
+                          "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for number, text in html.items():
+        payload = (text or "").encode()
+        revisit = number == 4
+        expected.append((number, len(payload), hashlib.sha256(payload).hexdigest(),
+                         "revisit" if revisit else "response", 2 if revisit else None))
+    assert sorted(map(tuple, jobs.archived_pages(spark, str(tmp_path)).collect())) == sorted(expected)
+
+    write = warc.write_archives
+
+    def damaging(pages, folder):
+        """Made-up damage: the last bytes of every archive are overwritten."""
+        archives = write(pages, folder)
+        for row in archives.collect():
+            with open(row.path, "r+b") as file:
+                file.seek(-12, 2)
+                file.write(b"?" * 12)
+        return archives
+
+    monkeypatch.setattr(warc, "write_archives", damaging)
+    with pytest.raises(Exception, match="damaged archive"):
+        jobs.archived_pages(spark, str(tmp_path)).collect()
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "é" * 60
     pages = [(3, "http://a/", long), (1, None, long), (2, "http://b/\r\nX: 1", "short"),
@@ -140,12 +196,14 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
              ("http://a.sub.bad.example/", "2024-01-15", "bad.example"),
              ("http://notbad.example/", "2024-02-15", None), ("http://good.example/", "2025-06-01", "example"),
              (None, "2024-02-15", None), ("not a url", "2024-02-15", None), ("http://bad.example", None, None),
-             ("http://bad.example", "2024-03-09", "bad.example")]
-    captures = spark.createDataFrame([(i, u, d and day(d), "mine") for i, (u, d, _) in enumerate(cases)],
-                                     "page_id int, url string, fetched_on date, domain string")
+             ("http://bad.example", "2024-03-09", "bad.example"),
+             (f"http://{'a.' * 140}bad.example/", "2024-03-09", "bad.example")]
+    captures = spark.createDataFrame(
+        [(i, u, d and day(d), "mine", 1, 2, "old") for i, (u, d, _) in enumerate(cases)],
+        "page_id int, url string, fetched_on date, domain string, day int, _day int, category string")
     rows = {r.page_id: r for r in url_filters.filter_captures(captures, entries).collect()}
     assert [rows[i].listed_domain for i in range(len(cases))] == [c[2] for c in cases]
     assert [rows[i].blocked for i in range(len(cases))] == [c[2] is not None for c in cases]
-    assert rows[0].domain == "mine"
+    assert (rows[0].domain, rows[0].day, rows[0]._day, rows[0].category) == ("mine", 1, 2, None)
     assert url_filters.filter_captures(captures.limit(0), entries).count() == 0
     assert not any(r.blocked for r in url_filters.filter_captures(captures, entries.limit(0)).collect())
