@@ -43,20 +43,27 @@ def _candidates(sets: DataFrame, similarity: Fraction, shared: int) -> DataFrame
     all that are alike and have at least that many pieces in common.
 
     A set of ``n`` pieces has at least ``similarity * n`` in common with any set
-    like it. The rest, and ``shared`` more, therefore hold ``shared`` common ones.
+    like it, and ``2 * similarity / (1 + similarity) * n`` with one that is not
+    smaller. The rest, and ``shared`` more, therefore hold ``shared`` common ones.
+
+    A set has hundreds of such choices, so they are many times larger than the
+    sets that Spark knows the size of: they are merged, never broadcast.
     """
-    least = F.ceil(F.size("pieces") * F.lit(similarity.numerator) / similarity.denominator)
-    rarest = F.slice("pieces", 1, (F.size("pieces") - F.greatest(least, F.lit(shared)) + shared)
-                     .cast("int"))
-    keys = (sets.where(F.size("pieces") >= shared)
-            .select("node", F.size("pieces").alias("size"),
-                    F.explode(_combinations(rarest, shared)).alias("key")))
-    other = keys.select(F.col("node").alias("b"), F.col("size").alias("size_b"), "key")
-    smaller, larger = F.least("size", "size_b"), F.greatest("size", "size_b")
-    return (keys.withColumnRenamed("node", "a").join(other, "key")
-            .where((F.col("a") < F.col("b"))
-                   & (smaller * similarity.denominator >= larger * similarity.numerator))
-            .select("a", "b").distinct())
+    def keys(least_share: Fraction, node: str, size: str) -> DataFrame:
+        least = F.ceil(F.size("pieces") * F.lit(least_share.numerator) / least_share.denominator)
+        rarest = F.slice("pieces", 1, (F.size("pieces") - F.greatest(least, F.lit(shared)) + shared)
+                         .cast("int"))
+        return (sets.where(F.size("pieces") >= shared)
+                .select(F.col("node").alias(node), F.size("pieces").alias(size),
+                        F.explode(_combinations(rarest, shared)).alias("key")))
+
+    larger = keys(similarity, "a", "size_a")
+    smaller = keys(2 * similarity / (1 + similarity), "b", "size_b")
+    return (larger.join(smaller.hint("merge"), "key")
+            .where((F.struct("size_b", "b") < F.struct("size_a", "a"))
+                   & (F.col("size_b") * similarity.denominator
+                      >= F.col("size_a") * similarity.numerator))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def customer_matches(customers: DataFrame, similarity: float | str = "0.5") -> DataFrame:
@@ -89,7 +96,7 @@ def customer_matches(customers: DataFrame, similarity: float | str = "0.5") -> D
     a = sets.select(F.col("node").alias("a"), F.col("pieces").alias("pieces_a"))
     b = sets.select(F.col("node").alias("b"), F.col("pieces").alias("pieces_b"))
     common = F.size(F.array_intersect("pieces_a", "pieces_b"))
-    scored = (pairs.distinct().join(a, "a").join(b, "b")
+    scored = (pairs.distinct().join(a.hint("merge"), "a").join(b.hint("merge"), "b")
               .select("a", "b", common.alias("common"),
                       (F.size("pieces_a") + F.size("pieces_b") - common).alias("all"))
               .where(F.col("common") * least.denominator >= F.col("all") * least.numerator))

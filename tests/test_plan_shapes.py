@@ -46,3 +46,12 @@ def test_plan_shape(spark, capsys, name):
 def test_inflow_filter_reaches_the_scan(spark, capsys):
     plan = formatted_plan(jobs.deposit_totals(spark, data_dir("sf0.001")), capsys)
     assert "PushedFilters: [IsNotNull(confirmed_amount), GreaterThan(confirmed_amount,0)]" in plan
+
+
+def test_choices_of_pieces_are_never_broadcast(spark, capsys):
+    """An account has hundreds of them, which its table's size does not show."""
+    plan = formatted_plan(jobs.customer_matches(spark, data_dir("sf0.001")), capsys)
+    merged = [line for line in plan.splitlines() if line.startswith("Left keys [1]: [key#")]
+    assert len(merged) == 3
+    tree = plan.split("\n\n\n")[0]
+    assert tree.count("SortMergeJoin Inner") >= 5  # three by choices, two for the scores
