@@ -26,6 +26,8 @@ from deposit_analytics.operators.customers import clv_from, tier_of
 from deposit_analytics.operators.ledger import is_inflow, rate_from, transactions
 from deposit_analytics.operators.plans import is_investment, is_savings, live_plans
 
+#: Tasks per part in which Spark reads the ledger.
+TASKS_PER_SPLIT = 8
 #: Running totals behind a scorecard.
 _TOTALS = ["active_months", "txns", "inflow_count", "inflow_kobo", "savings", "investments",
            "dormant"]
@@ -40,34 +42,59 @@ def _events(df: DataFrame, customer: str, day: Column, **totals: Column) -> Data
                        for name in _TOTALS])
 
 
+def _tasks(ledger: DataFrame) -> int:
+    """Tasks among which sums and histories are dealt.
+
+    There are nearly as many of them as payments, a task holds all of its own, and
+    they take far more memory than their compressed size tells Spark. So the number
+    of tasks follows from the size of the ledger.
+    """
+    return TASKS_PER_SPLIT * ledger.rdd.getNumPartitions()
+
+
 def payment_events(ledger: DataFrame) -> DataFrame:
     """What each customer paid per calendar month."""
     amount = F.when(is_inflow(), F.col("confirmed_amount"))
     monthly = (transactions(ledger.where(F.col("transaction_date").isNotNull()),
                             ["id", "owner_id", "confirmed_amount", "transaction_date"])
-               .groupBy("owner_id", F.last_day("transaction_date").alias("day"))
+               .withColumn("day", F.last_day("transaction_date"))
+               .repartition(_tasks(ledger), "owner_id", "day").groupBy("owner_id", "day")
                .agg(F.count(F.lit(1)).alias("txns"), F.count(amount).alias("inflows"),
                     F.sum(amount).alias("kobo")))
     return _events(monthly, "owner_id", F.col("day"), active_months=F.lit(1), txns=F.col("txns"),
                    inflow_count=F.col("inflows"), inflow_kobo=F.col("kobo"))
 
 
+def inflow_days(ledger: DataFrame, idle_days: int) -> DataFrame:
+    """``id, day``: the days with an inflow into each plan next to which it may
+    have been idle for more than ``idle_days``, its first and last among them.
+
+    No two days of a period of ``idle_days + 1`` days are that far apart, so the
+    first and last one of each period are enough, however busy the plan is.
+    """
+    day = F.col("transaction_date").cast("date")
+    period = F.floor(F.unix_date(day) / (max(idle_days, 0) + 1))
+    return (ledger.where(is_inflow() & F.col("transaction_date").isNotNull())
+            .groupBy(F.col("plan_id").alias("id"), period.alias("period"))
+            .agg(F.min(day).alias("first"), F.max(day).alias("last"))
+            .select("id", F.explode(F.array_distinct(F.array("first", "last"))).alias("day")))
+
+
 def plan_events(plans: DataFrame, ledger: DataFrame, idle_days: int) -> DataFrame:
     """When plans are first funded, go dormant and wake again, for their owners.
 
     A live plan is dormant from ``idle_days + 1`` days after an inflow until
     the next one. Before its first inflow it counts from its creation.
     """
-    days = (ledger.where(is_inflow() & F.col("transaction_date").isNotNull())
-            .select(F.col("plan_id").alias("id"), F.col("transaction_date").cast("date").alias("day"))
-            .distinct())
+    days = inflow_days(ledger, idle_days)
     by_plan = Window.partitionBy("id").orderBy("day")
     live = live_plans(plans).select(F.col("plan_id").alias("id"), F.lit(True).alias("live"))
     owned = (plans.where(F.col("owner_id").isNotNull())
              .select("id", "owner_id", F.col("created_on").cast("date").alias("created"),
                      is_savings().alias("savings"), is_investment().alias("investment"))
              .join(live, "id", "left"))
-    history = (owned.join(days, "id", "left")
+    tasks = _tasks(ledger)
+    history = (owned.repartition(tasks, "id").join(days.repartition(tasks, "id"), "id", "left")
                .withColumn("first", F.row_number().over(by_plan) == 1)
                .withColumn("next", F.lead("day").over(by_plan)))
     funded = _events(history.where(F.col("first") & F.col("day").isNotNull()), "owner_id",

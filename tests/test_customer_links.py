@@ -15,7 +15,7 @@ from deposit_analytics.plans import reversals
 from deposit_analytics.plans.matching import customer_matches
 from deposit_analytics.plans.rings import circular_funding
 from deposit_analytics.plans.scorecard import customer_scorecard
-from deposit_analytics.plans.scorecard_history import scorecard_history
+from deposit_analytics.plans.scorecard_history import inflow_days, scorecard_history
 from deposit_analytics.sources.schemas import CUSTOMER_SCHEMA, LEDGER_SCHEMA, PLAN_SCHEMA
 from deposit_analytics.sources.tables import read_tables
 from tests.conftest import data_dir, frame
@@ -155,3 +155,13 @@ def test_later_payments_leave_earlier_scorecards_alone(spark):
     assert spells(payments) == [(march, march, Decimal("0.00")), (april, None, Decimal("1.00"))]
     assert spells(later) == [(march, march, Decimal("0.00")), (april, may, Decimal("1.00")),
                              (june, None, Decimal("1.50"))]
+
+
+def test_a_busy_plan_has_few_days_in_its_history(spark):
+    start = dt.datetime(2020, 1, 1)
+    days = [*range(0, 700), 1100, *range(1500, 1520)]
+    rows = [{"id": n, "plan_id": 1, "confirmed_amount": 1, "transaction_date": start + dt.timedelta(n)}
+            for n in days]
+    kept = sorted((row.day - start.date()).days
+                  for row in inflow_days(frame(spark, LEDGER_SCHEMA, rows), 365).collect())
+    assert kept == [0, 37, 38, 403, 404, 699, 1100, 1500, 1501, 1502, 1519]
