@@ -34,14 +34,26 @@ from deposit_analytics.sources.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from deposit_analytics.sources.working import nothing_written_yet
 
 
+#: Size of the files that one micro-batch reads, unless a single file is larger.
+BATCH_BYTES = 512 << 20
+#: Tasks that write a micro-batch's months, so that few months share one.
+SINK_TASKS = 128
+
+
 def ledger_stream(spark: SparkSession, source_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Ledger records from Parquet files arriving in ``source_dir`` (a folder or a
     pattern), oldest file first. New records must arrive as new files: a file
-    replaced under its old name is not read again."""
+    replaced under its old name is not read again.
+
+    A micro-batch reads ``max_files_per_trigger`` files, or by default as many as
+    have :data:`BATCH_BYTES` together, so a long backlog makes no task larger.
+    """
     reader = spark.readStream.schema(LEDGER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(source_dir)
 
 
@@ -80,14 +92,13 @@ def stream_ledger_ingest(stream: DataFrame, target: str, checkpoint: str,
     The dataset is partitioned by transaction year and month like the batch
     load. Rows are grouped by month (and ``files_per_month`` hash slices)
     before the sink, so a micro-batch writes a few files per month instead
-    of one per task and month; bound micro-batch size with
-    ``max_files_per_trigger`` on the stream. Returns the dataset as committed
+    of one per task and month. Returns the dataset as committed
     so far.
     """
     deduped = (stream.dropDuplicates(["id"])
                .withColumn("txn_year", F.year("transaction_date"))
                .withColumn("txn_month", F.month("transaction_date"))
-               .repartition("txn_year", "txn_month",
+               .repartition(SINK_TASKS, "txn_year", "txn_month",
                             F.pmod(F.xxhash64("id"), F.lit(files_per_month))))
     _run(stream.sparkSession,
          deduped.writeStream.format("parquet").outputMode("append")

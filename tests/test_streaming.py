@@ -141,3 +141,17 @@ def test_jobs_read_a_ledger_stored_as_a_folder(spark, tmp_path):
                 sorted(map(repr, batch(spark, str(folder)).collect()))
         ids = sorted(r.id for r in whole.ledger.select("id").distinct().collect())
         assert sorted(r.id for r in jobs.stream_ledger_ingest(spark, str(folder)).collect()) == ids
+
+
+def test_a_long_backlog_is_read_in_bounded_batches(spark, tmp_path, monkeypatch):
+    rows = [{"id": i % 8, "transaction_date": dt.datetime(2024, 1 + i % 4, 1),
+             "created_on": dt.datetime(2024, 6, 1)} for i in range(12)]
+    source = str(tmp_path / "arrived")
+    for first in (0, 4, 8):
+        frame(spark, LEDGER_SCHEMA, rows[first:first + 4]).coalesce(1).write.mode("append").parquet(source)
+    monkeypatch.setattr(ledger_streams, "BATCH_BYTES", 1)
+    stream = ledger_streams.ledger_stream(spark, source)
+    got = ledger_streams.stream_ledger_ingest(stream, str(tmp_path / "data"), str(tmp_path / "state"),
+                                              state_partitions=2)
+    assert sorted(row.id for row in got.select("id").collect()) == list(range(8))
+    assert len(list((tmp_path / "state" / "commits").glob("[0-9]*"))) == 3
