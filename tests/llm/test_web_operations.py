@@ -8,6 +8,7 @@ import hashlib
 import io
 import random
 import tracemalloc
+from itertools import islice
 
 import pyarrow.fs as pafs
 import pytest
@@ -95,6 +96,16 @@ def test_a_member_larger_than_the_memory_it_may_use(tmp_path):
     assert peak < 30 << 20
 
 
+def test_long_records_end_where_the_next_one_begins():
+    """Records that unpack to several blocks, each followed by another member."""
+    pages = [random.Random(i).randbytes(size).hex().encode()
+             for i, size in enumerate((150_000, 10, 160_000, warc.SMALL_MEMBER, 10))]
+    members = [gzip.compress(record(i, page)) for i, page in enumerate(pages)]
+    rows = list(islice(warc.salvage(warc._Source(data=b"".join(members))), 10))
+    assert [r.get("payload", r.get("gap")) == page for r, page in zip(rows, pages)] == [True] * 5
+    assert [r["length"] for r in rows] == [len(m) for m in members]
+
+
 def test_a_large_broken_member_gives_the_records_before_the_damage(monkeypatch):
     monkeypatch.setattr(warc, "SMALL_MEMBER", 1000)
     test_a_broken_member_gives_the_records_before_the_damage(False)
