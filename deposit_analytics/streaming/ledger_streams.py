@@ -36,6 +36,8 @@ from deposit_analytics.sources.working import nothing_written_yet
 
 #: Size of the files that one micro-batch reads, unless a single file is larger.
 BATCH_BYTES = 512 << 20
+#: Bytes of a micro-batch's files for each partition of a job's state.
+STATE_PARTITION_BYTES = 32 << 20
 #: Tasks that write a micro-batch's months, so that few months share one.
 SINK_TASKS = 128
 
@@ -57,6 +59,14 @@ def ledger_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
+def largest_batch(spark: SparkSession, source_dir: str) -> int:
+    """Bytes that one micro-batch of :func:`ledger_stream` may read of the files now
+    in ``source_dir``: files are never split, so a single large one counts in full."""
+    largest, total = (spark.read.format("binaryFile").load(source_dir)
+                      .agg(F.max("length"), F.sum("length")).first())
+    return max(largest or 0, min(BATCH_BYTES, total or 0))
+
+
 def _run(spark: SparkSession, query_builder, checkpoint: str, available_now: bool = True,
          state_partitions: int | None = None):
     """Start a query; with ``available_now`` process what is there and stop.
@@ -92,13 +102,13 @@ def stream_ledger_ingest(stream: DataFrame, target: str, checkpoint: str,
     The dataset is partitioned by transaction year and month like the batch
     load. Rows are grouped by month (and ``files_per_month`` hash slices)
     before the sink, so a micro-batch writes a few files per month instead
-    of one per task and month. Returns the dataset as committed
-    so far.
+    of one per task and month. Large micro-batches need more slices, since a task
+    writes whole slices. Returns the dataset as committed so far.
     """
     deduped = (stream.dropDuplicates(["id"])
                .withColumn("txn_year", F.year("transaction_date"))
                .withColumn("txn_month", F.month("transaction_date"))
-               .repartition(SINK_TASKS, "txn_year", "txn_month",
+               .repartition(SINK_TASKS * files_per_month, "txn_year", "txn_month",
                             F.pmod(F.xxhash64("id"), F.lit(files_per_month))))
     _run(stream.sparkSession,
          deduped.writeStream.format("parquet").outputMode("append")

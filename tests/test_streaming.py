@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -155,3 +156,26 @@ def test_a_long_backlog_is_read_in_bounded_batches(spark, tmp_path, monkeypatch)
                                               state_partitions=2)
     assert sorted(row.id for row in got.select("id").collect()) == list(range(8))
     assert len(list((tmp_path / "state" / "commits").glob("[0-9]*"))) == 3
+
+
+def test_a_single_large_file_is_spread_over_more_tasks(spark, monkeypatch, tmp_path):
+    # Made-up transactions: 3,000 ids in two months, 500 of them delivered twice.
+    ids = spark.range(3000).union(spark.range(500))
+    ledger = ids.select(*[
+        (F.col("id") if f.name == "id" else
+         F.expr("timestamp_ntz'2024-01-15 00:00:00' + make_interval(0, int(id % 2))")
+         if f.name == "transaction_date" else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in LEDGER_SCHEMA.fields])
+    source = f"{tmp_path}/savings_savingsaccount.parquet"
+    ledger.coalesce(1).write.parquet(source)
+    size = ledger_streams.largest_batch(spark, source)
+    assert size == max(file.stat().st_size for file in Path(source).glob("*.parquet"))
+    monkeypatch.setattr(ledger_streams, "BATCH_BYTES", size // 3 + 1)
+    monkeypatch.setattr(ledger_streams, "STATE_PARTITION_BYTES", size // 40 + 1)
+    monkeypatch.setattr(ledger_streams, "SINK_TASKS", 8)
+    rows = jobs.stream_ledger_ingest(spark, str(tmp_path))
+    assert sorted(r.id for r in rows.select("id").collect()) == list(range(3000))
+    root = Path(jobs.output_root(spark, "ledger-stream", str(tmp_path)).removeprefix("file:"))
+    assert len([p for p in (root / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == 40
+    months = [len(list(month.glob("*.parquet"))) for month in root.glob("data/*/txn_month=*")]
+    assert max(months) == 3
